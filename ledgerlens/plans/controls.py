@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import controls
+from ledgerlens.operators import controls, names
 from ledgerlens.session import new_output_dir
 from ledgerlens.sources.tables import distinct_entries, read_table, table_path
 
@@ -185,3 +185,12 @@ SELECT vendor_id, invoices, coalesce(duplicate_groups, 0) AS duplicate_groups,
   under_limit_999, at_or_over_limit, coalesce(top_amount_count, 0) AS top_amount_count
 FROM base LEFT JOIN dup USING (vendor_id) LEFT JOIN burst USING (vendor_id) LEFT JOIN top USING (vendor_id)
 """
+
+
+NEAR_DUPLICATE_MAX_DISTANCE = 3
+
+
+def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Payee pairs whose trimmed, lower-cased names are within three edits."""
+    return names.near_duplicate_pairs(read_table(spark, root, "payees"), "vendor_id",
+                                      "vendor_name", NEAR_DUPLICATE_MAX_DISTANCE)

@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 #: Tables of a ledger folder, fact first.
 LEDGER_TABLES = (
@@ -37,3 +39,32 @@ def distinct_entries(ledger: DataFrame, key: str = "entry_id") -> DataFrame:
     the shuffle, so repeated copies are dropped map-side.
     """
     return ledger.dropDuplicates([key])
+
+
+#: Declared schema of a ledger table (money as decimal, times in UTC).
+LEDGER_SCHEMA = StructType([
+    StructField("entry_id", LongType()),
+    StructField("entry_date", DateType()),
+    StructField("bus_id", LongType()),
+    StructField("vendor_id", LongType()),
+    StructField("category_id", LongType()),
+    StructField("employee_id", LongType()),
+    StructField("countersigner_id", LongType()),
+    StructField("amount", DecimalType(13, 2)),
+    StructField("invoice_ref", StringType()),
+    StructField("memo", StringType()),
+    StructField("loaded_at", TimestampType()),
+])
+
+#: Declared schema of the fleet table.
+FLEET_SCHEMA = StructType([
+    StructField("bus_id", LongType()),
+    StructField("model_id", LongType()),
+    StructField("road_conditions", DecimalType(4, 3)),
+    StructField("first_in_service", DateType()),
+    StructField("retired_on", DateType()),
+    StructField("depot", StringType()),
+])
+
+LEDGER_COLUMNS = tuple(f.name for f in LEDGER_SCHEMA.fields)
+FLEET_COLUMNS = tuple(f.name for f in FLEET_SCHEMA.fields)
