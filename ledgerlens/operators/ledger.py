@@ -8,12 +8,13 @@ no side is broadcast on an unchecked guess.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import col_, full_name, in_band, years_between
+from ledgerlens.functions.columns import col_, currency_text, full_name, in_band, years_between
 
 
 # --- filters and reshaping -------------------------------------------------
@@ -251,3 +252,70 @@ def with_columns(df: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
     for name, expr in steps.items():
         df = df.withColumn(name, expr)
     return df
+
+
+# --- sorting, previews and combining ------------------------------------------
+
+def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]]) -> DataFrame:
+    """Sort on several keys, each ``(column, "asc" | "desc")``.
+
+    NULLs sort first ascending and last descending, as in SQL Server, so
+    the placement is stated instead of left to the engine's default.
+    """
+    keys = [F.col(c).asc_nulls_first() if d.lower() == "asc" else F.col(c).desc_nulls_last()
+            for c, d in order]
+    return df.orderBy(*keys)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[tuple[str, str]]) -> DataFrame:
+    """The first ``n`` rows in a stated order: a repeatable top-k.
+
+    Spark plans ``orderBy`` followed by ``limit`` as a per-partition top-k
+    merged once, so no full sort of the table happens. End ``order`` with a
+    unique key for a result that never varies between runs.
+    """
+    return sort_rows(df, order).limit(int(n))
+
+
+def combine_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of batches by column name; a column missing from a batch is NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def align_series(frames: Mapping[str, DataFrame], period: str) -> DataFrame:
+    """Period series side by side: an inner join on the period column.
+
+    Each frame holds ``period`` plus its measures; measure names are
+    prefixed with the frame's key so equal names cannot collide.
+    """
+    out = None
+    for name, f in frames.items():
+        renamed = f.select(period, *[F.col(c).alias(f"{name}_{c}") for c in f.columns if c != period])
+        out = renamed if out is None else out.join(renamed, period)
+    return out
+
+
+# --- arithmetic and display columns ---------------------------------------------
+
+def math_columns(df: DataFrame, value: str) -> DataFrame:
+    """Arithmetic of one numeric column: absolute value, rounding, floor,
+    square root, logarithms and cosine; undefined results are NULL."""
+    v = F.col(value).cast("double")
+    return df.select(
+        "*",
+        F.abs(F.col(value)).alias(f"{value}_abs"),
+        F.round(F.col(value), 0).alias(f"{value}_round"),
+        F.floor(F.col(value)).alias(f"{value}_floor"),
+        F.when(v >= 0, F.sqrt(v)).alias(f"{value}_sqrt"),
+        F.when(v > 0, F.log(v)).alias(f"{value}_ln"),
+        F.when(v > 0, F.log10(v)).alias(f"{value}_log10"),
+        F.cos(v * F.lit(math.pi) / 180).alias(f"{value}_cos_deg"),
+    )
+
+
+def currency_columns(df: DataFrame, cols: Sequence[str], places: int = 2) -> DataFrame:
+    """Dollar text with thousands separators for result tables, e.g. ``$1,234.50``."""
+    return df.select("*", *[currency_text(c, places).alias(f"{c}_text") for c in cols])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.ordering import materialize
 from ledgerlens.operators import models as ops
 from ledgerlens.operators.ledger import feature_totals as _feature_totals
 from ledgerlens.operators.sampling import holdout_flags
@@ -76,7 +77,7 @@ def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Fit quality of the spend model on its training rows and on held-out rows."""
-    rows = split_rows(model_rows(spark, root), MAX_TEST_ROWS, SPLIT_SEED).cache()
+    rows = materialize(split_rows(model_rows(spark, root), MAX_TEST_ROWS, SPLIT_SEED), "spend_split")
     fit = ops.fit_linear(rows.where(F.col("split") == "train"), "spend", NUMERIC, FACTORS)
     scored = rows.withColumn("predicted", fit.prediction())
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
@@ -138,7 +139,7 @@ def baseline_excess_spend(spark: SparkSession, root: str) -> DataFrame:
     predicted and excess spend, the excess as a share of actual, and a rank
     within the dimension.
     """
-    s = _score_suspect(spark, root).cache()
+    s = materialize(_score_suspect(spark, root), "suspect_scores")
     by = _excess_by(s).select(F.col("dimension").alias("level"), "member_id", "rows", "actual", "predicted",
                               "excess", "rank")
     seen = s.where(~F.col("unseen"))
@@ -151,7 +152,7 @@ def baseline_excess_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_and_levels(spark, root):
-    rows = split_rows(model_rows(spark, root), MAX_TEST_ROWS, SPLIT_SEED).cache()
+    rows = materialize(split_rows(model_rows(spark, root), MAX_TEST_ROWS, SPLIT_SEED), "spend_split")
     train = rows.where(F.col("split") == "train")
     return rows, train, ops.factor_levels(train, FACTORS)
 
@@ -159,9 +160,9 @@ def _split_and_levels(spark, root):
 def fit_boosted_spend(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees for monthly spend, trained on the train split, scored on the test rows."""
     rows, train, levels = _split_and_levels(spark, root)
-    model, design, names = ops.fit_boosted(train, "spend", NUMERIC, levels, BOOST_SEED)
+    model, features = ops.fit_boosted(train, "spend", NUMERIC, levels, BOOST_SEED)
     test = rows.where(F.col("split") == "test")
-    out = ops.boosted_predict(model, design, names, test, "predicted")
+    out = ops.boosted_predict(model, features, test, "predicted")
     return out.select(*KEYS, "spend", "predicted")
 
 
@@ -169,9 +170,9 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Test-set RMSE of the linear and boosted spend models on one holdout."""
     rows, train, levels = _split_and_levels(spark, root)
     lin = ops.fit_linear(train, "spend", NUMERIC, FACTORS, levels=levels)
-    model, design, names = ops.fit_boosted(train, "spend", NUMERIC, levels, BOOST_SEED)
+    model, features = ops.fit_boosted(train, "spend", NUMERIC, levels, BOOST_SEED)
     test = rows.where(F.col("split") == "test").where(lin.design.seen())
-    scored = ops.boosted_predict(model, design, names, test.withColumn("linear", lin.prediction()), "boosted")
+    scored = ops.boosted_predict(model, features, test.withColumn("linear", lin.prediction()), "boosted")
     e_l = F.col("spend") - F.col("linear")
     e_b = F.col("spend") - F.col("boosted")
     g = scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e_l * e_l)).alias("linear"),
@@ -198,11 +199,11 @@ def invoice_count_model(spark: SparkSession, root: str) -> DataFrame:
                      (F.year("entry_date") - F.year("first_in_service")).cast("int").alias("years_in_service"))
             .agg(F.count(F.lit(1)).alias("invoices"))
             .where(F.col("road_conditions").isNotNull()))
-    rows = split_rows(rows, 4000, 5, COUNT_KEYS).cache()
+    rows = materialize(split_rows(rows, 4000, 5, COUNT_KEYS), "count_split")
     train = rows.where(F.col("split") == "train")
     levels = ops.factor_levels(train, ["model_id"])
     lin = ops.fit_linear(train, "invoices", COUNT_NUMERIC, ["model_id"], levels=levels)
-    model, design, names = ops.fit_boosted(train, "invoices", COUNT_NUMERIC, levels, BOOST_SEED)
+    model, features = ops.fit_boosted(train, "invoices", COUNT_NUMERIC, levels, BOOST_SEED)
     test = rows.where(F.col("split") == "test").withColumn("linear_pred", lin.prediction())
-    out = ops.boosted_predict(model, design, names, test, "boosted_pred")
+    out = ops.boosted_predict(model, features, test, "boosted_pred")
     return out.select("bus_id", "year", "month", "invoices", "linear_pred", "boosted_pred")
