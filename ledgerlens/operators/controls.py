@@ -169,3 +169,57 @@ def rule_violations(df: DataFrame, amount: str, countersigner: str, limit: float
     return (df.where(F.col(amount).isNotNull() & (over != signed))
               .withColumn("violation", F.when(over, F.lit("missing_countersigner"))
                           .otherwise(F.lit("needless_countersigner"))))
+
+
+def split_invoices(df: DataFrame, keys: Sequence[str], amount: str, limit: float,
+                   min_invoices: int = 2) -> DataFrame:
+    """Groups of invoices each under ``limit`` whose total reaches it.
+
+    A purchase split into several invoices, each just small enough to
+    escape the second signature, shows up as one key group (for example
+    vendor, bus and day) of under-limit invoices summing to the limit or
+    more. One hash aggregate per group, combined map-side before the shuffle.
+    """
+    lim = F.lit(limit).cast("decimal(20,2)")
+    under = df.where(F.col(amount).isNotNull() & (F.col(amount) < lim))
+    g = under.groupBy(*keys).agg(F.count(F.lit(1)).alias("invoices"),
+                                 F.sum(amount).alias("total"),
+                                 F.max(amount).alias("largest"))
+    return g.where((F.col("invoices") >= min_invoices) & (F.col("total") >= lim))
+
+
+def weekend_share(df: DataFrame, date: str, amount: str, by: Mapping[str, str]) -> DataFrame:
+    """Invoices dated on a Saturday or Sunday per member of each dimension.
+
+    Output: dimension, member_id, invoices, weekend_invoices, weekend_share,
+    weekend_amount. One pass per dimension, unioned.
+    """
+    weekend = F.dayofweek(F.col(date)).isin(1, 7)
+    parts = []
+    for dim, col in by.items():
+        parts.append(df.groupBy(F.col(col).alias("member_id")).agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.count_if(weekend).alias("weekend_invoices"),
+            F.sum(F.when(weekend, F.col(amount))).alias("weekend_amount"))
+            .select(F.lit(dim).alias("dimension"), "member_id", "invoices", "weekend_invoices",
+                    (F.col("weekend_invoices") / F.col("invoices")).alias("weekend_share"),
+                    "weekend_amount"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def late_postings(df: DataFrame, date: str, loaded: str, by: Sequence[str], days: int) -> DataFrame:
+    """Per group: invoices posted more than ``days`` days after their date.
+
+    Output: ``by``, invoices, late_invoices, late_share, max_delay_days.
+    """
+    delay = F.date_diff(F.to_date(F.col(loaded)), F.col(date))
+    late = delay > F.lit(days)
+    return (df.groupBy(*by)
+              .agg(F.count(F.lit(1)).alias("invoices"), F.count_if(late).alias("late_invoices"),
+                   F.max(delay).alias("max_delay_days"))
+              .select(*by, "invoices", "late_invoices",
+                      (F.col("late_invoices") / F.col("invoices")).alias("late_share"),
+                      "max_delay_days"))

@@ -194,3 +194,58 @@ def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
     """Payee pairs whose trimmed, lower-cased names are within three edits."""
     return names.near_duplicate_pairs(read_table(spark, root, "payees"), "vendor_id",
                                       "vendor_name", NEAR_DUPLICATE_MAX_DISTANCE)
+
+
+def split_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Same vendor, bus and day: two or more under-limit invoices that together reach the limit."""
+    out = controls.split_invoices(_ledger(spark, root), ["vendor_id", "bus_id", "entry_date"],
+                                  "amount", APPROVAL_LIMIT)
+    return out.select("vendor_id", "bus_id", "entry_date", "invoices", "total", "largest")
+
+
+SPLIT_INVOICES_SQL = """
+SELECT vendor_id, bus_id, entry_date, count(*) AS invoices, sum(amount)::DECIMAL(23,2) AS total,
+       max(amount) AS largest
+FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries)
+WHERE amount < 1000
+GROUP BY vendor_id, bus_id, entry_date
+HAVING count(*) >= 2 AND sum(amount) >= 1000
+"""
+
+
+def weekend_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor and per signer: invoices dated on a weekend, their share and amount."""
+    return controls.weekend_share(_ledger(spark, root), "entry_date", "amount",
+                                  {"vendor": "vendor_id", "employee": "employee_id"})
+
+
+WEEKEND_INVOICES_SQL = """
+WITH l AS (SELECT DISTINCT ON (entry_id) * FROM ledger_entries),
+d AS (SELECT 'vendor' AS dimension, vendor_id AS member_id, entry_date, amount FROM l
+      UNION ALL SELECT 'employee', employee_id, entry_date, amount FROM l)
+SELECT dimension, member_id, count(*) AS invoices,
+       count(*) FILTER (dayofweek(entry_date) IN (0, 6)) AS weekend_invoices,
+       count(*) FILTER (dayofweek(entry_date) IN (0, 6)) / count(*) AS weekend_share,
+       sum(amount) FILTER (dayofweek(entry_date) IN (0, 6))::DECIMAL(23,2) AS weekend_amount
+FROM d GROUP BY dimension, member_id
+"""
+
+#: Days after the invoice date beyond which a posting counts as late.
+LATE_POSTING_DAYS = 30
+
+
+def late_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor and year: invoices posted more than 30 days after their date."""
+    ledger = _ledger(spark, root).withColumn("year", F.year("entry_date"))
+    return controls.late_postings(ledger, "entry_date", "loaded_at", ["vendor_id", "year"],
+                                  LATE_POSTING_DAYS)
+
+
+LATE_POSTINGS_SQL = """
+SELECT vendor_id, year(entry_date) AS year, count(*) AS invoices,
+       count(*) FILTER (loaded_at::DATE - entry_date > 30) AS late_invoices,
+       count(*) FILTER (loaded_at::DATE - entry_date > 30) / count(*) AS late_share,
+       max(loaded_at::DATE - entry_date) AS max_delay_days
+FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries)
+GROUP BY vendor_id, year(entry_date)
+"""
