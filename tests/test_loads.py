@@ -194,14 +194,15 @@ def test_ingest_reasons_in_order_and_rerun(spark):
         "expense_categories": spark.createDataFrame([(1,)], "category_id bigint"),
         "staff": spark.createDataFrame([(1,)], "employee_id bigint"),
     }
-    out, quarantine = _fresh("ledger"), _fresh("quarantine")
+    out = _fresh("ledger")
     for _ in range(2):
-        counts = ingest.ingest_ledger(raw, parents, out, quarantine)
-        assert counts == {"booked": 2, "quarantined": 6}
-    booked = ingest.read_booked_ledger(spark, out)
+        paths = ingest.ingest_ledger(raw, parents, out)
+        assert ingest.read_booked_ledger(spark, paths["booked"]).count() == 2
+        assert ingest.read_quarantine(spark, paths["quarantined"]).count() == 6
+    booked = ingest.read_booked_ledger(spark, paths["booked"])
     assert sorted(r.entry_id for r in booked.collect()) == [1, 8]
     assert booked.where("entry_id = 1").first().invoice_ref == "  A-1 "
-    reasons = {r.entry_id: r.reason for r in spark.read.parquet(quarantine).collect()}
+    reasons = {r.entry_id: r.reason for r in ingest.read_quarantine(spark, paths["quarantined"]).collect()}
     assert reasons == {2: "amount is null", 3: "unknown bus", 4: "unknown vendor",
                        5: "unknown category", 6: "unknown employee",
                        7: "unknown countersigner"}
