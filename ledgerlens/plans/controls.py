@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import in_band
 from ledgerlens.operators import controls, names
 from ledgerlens.session import new_output_dir
-from ledgerlens.sources.tables import distinct_entries, read_table, table_path
+from ledgerlens.sources.tables import distinct_entries, ledger_entries, read_table, table_path
 
 APPROVAL_LIMIT = 1000
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_entries(read_table(spark, root, "ledger_entries"))
+def _ledger(spark: SparkSession, root: str, where=None) -> DataFrame:
+    return ledger_entries(spark, root, where)
 
 
 def duplicate_multiplicity(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +97,8 @@ FROM c JOIN base USING (dimension, member_id)
 
 def repeated_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Each exact amount in [900, 1000) per vendor, most repeated first."""
-    out = controls.repeated_amounts(_ledger(spark, root), "amount", 900, APPROVAL_LIMIT, ["vendor_id"])
+    out = controls.repeated_amounts(_ledger(spark, root, in_band("amount", 900, APPROVAL_LIMIT)), "amount",
+                                     900, APPROVAL_LIMIT, ["vendor_id"])
     return out.select("vendor_id", "amount", "invoices", "rank")
 
 
@@ -122,7 +124,7 @@ FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries) GROUP BY countersigne
 
 def signer_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Count and spend per signer pair and vendor at or over the limit."""
-    out = controls.signer_pairs(_ledger(spark, root), "employee_id", "countersigner_id", "amount",
+    out = controls.signer_pairs(_ledger(spark, root, in_band("amount", APPROVAL_LIMIT)), "employee_id", "countersigner_id", "amount",
                                 APPROVAL_LIMIT, ["vendor_id"])
     return out.select("vendor_id", "employee_id", "countersigner_id", "invoices", "amount",
                       "self_approved")
@@ -198,7 +200,8 @@ def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
 
 def split_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Same vendor, bus and day: two or more under-limit invoices that together reach the limit."""
-    out = controls.split_invoices(_ledger(spark, root), ["vendor_id", "bus_id", "entry_date"],
+    out = controls.split_invoices(_ledger(spark, root, in_band("amount", None, APPROVAL_LIMIT)),
+                                  ["vendor_id", "bus_id", "entry_date"],
                                   "amount", APPROVAL_LIMIT)
     return out.select("vendor_id", "bus_id", "entry_date", "invoices", "total", "largest")
 

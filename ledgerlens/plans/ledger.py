@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import full_name, years_between
+from ledgerlens.functions.columns import full_name, in_band, years_between
 from ledgerlens.operators import ledger as ops
-from ledgerlens.sources.tables import distinct_entries, read_table
+from ledgerlens.sources.tables import ledger_entries, read_table
 
 APPROVAL_LIMIT = 1000
 
@@ -16,14 +16,14 @@ def _t(spark, root, name):
     return read_table(spark, root, name)
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_entries(_t(spark, root, "ledger_entries"))
+def _ledger(spark: SparkSession, root: str, where=None) -> DataFrame:
+    return ledger_entries(spark, root, where)
 
 
 def amount_band_listing(spark: SparkSession, root: str, vendor_id: int = 17,
                         lo: float | None = 995, hi: float | None = 1000) -> DataFrame:
     """One vendor's invoices in ``[lo, hi)`` with both signers named, for review."""
-    rows = ops.amount_band(_ledger(spark, root).where(F.col("vendor_id") == vendor_id), "amount", lo, hi)
+    rows = _ledger(spark, root, (F.col("vendor_id") == vendor_id) & in_band("amount", lo, hi))
     staff = _t(spark, root, "staff")
     rows = ops.attach_person(rows, staff, "employee_id", "employee_id", "employee")
     rows = ops.attach_person(rows, staff, "countersigner_id", "employee_id", "countersigner")
@@ -248,7 +248,7 @@ FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries) JOIN fleet_buses USIN
 
 def top_invoices(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` largest invoices; ties broken by entry id so the list repeats."""
-    top = (_ledger(spark, root).where(F.col("amount").isNotNull())
+    top = (_ledger(spark, root, F.col("amount").isNotNull())
            .orderBy(F.desc("amount"), F.asc("entry_id")).limit(n))
     w = Window.orderBy(F.desc("amount"), F.asc("entry_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "entry_id", "vendor_id",

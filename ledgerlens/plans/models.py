@@ -33,12 +33,18 @@ def _t(spark, root, name):
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Regression rows: feature totals with a known road condition, spend as double."""
+    """Regression rows: feature totals with a known road condition, spend as double.
+
+    The rows are written once to the shared folder: every fit reads them
+    several times (factor levels, the Gram pass, scoring), and re-reading a
+    small Parquet table is cheaper than re-running the ledger aggregation.
+    """
     ft = _feature_totals(distinct_entries(_t(spark, root, "ledger_entries")), _t(spark, root, "fleet_buses"),
                          _t(spark, root, "bus_models"))
-    return (ft.where(F.col("road_conditions").isNotNull())
+    rows = (ft.where(F.col("road_conditions").isNotNull())
               .withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))
               .withColumn("spend", F.col("spend").cast("double")))
+    return materialize(rows, "model_rows")
 
 
 def split_rows(rows: DataFrame, max_test: int, seed: int, keys=KEYS) -> DataFrame:

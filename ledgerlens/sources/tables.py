@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -41,6 +41,20 @@ def distinct_entries(ledger: DataFrame, key: str = "entry_id") -> DataFrame:
     return ledger.dropDuplicates([key])
 
 
+def ledger_entries(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """The ledger with one row per entry, keeping only rows that satisfy ``where``.
+
+    Copies of an entry are equal rows, so filtering before the deduplication
+    gives the same result as filtering after it. Filtering first lets the
+    predicate reach the Parquet scan (row groups skipped by their
+    statistics) and shuffles only the rows that pass.
+    """
+    rows = read_table(spark, root, "ledger_entries")
+    if where is not None:
+        rows = rows.where(where)
+    return distinct_entries(rows)
+
+
 #: Declared schema of a ledger table (money as decimal, times in UTC).
 LEDGER_SCHEMA = StructType([
     StructField("entry_id", LongType()),
