@@ -7,11 +7,13 @@ invoices on one day are the leads this review produces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import in_band
-from ledgerlens.operators import controls, names
+from ledgerlens.operators import controls, digits, names
 from ledgerlens.session import new_output_dir
 from ledgerlens.sources.tables import distinct_entries, ledger_entries, read_table, table_path
 
@@ -252,3 +254,54 @@ SELECT vendor_id, year(entry_date) AS year, count(*) AS invoices,
 FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries)
 GROUP BY vendor_id, year(entry_date)
 """
+
+
+#: Scorecard signals, each a share where larger means more suspicious.
+SCORECARD_SIGNALS = ("under_limit_share", "duplicate_share", "benford_mad", "round_share",
+                     "weekend_share", "self_approved_share")
+
+
+def vendor_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor, the duplicate, limit, digit, round-number, weekend and
+    self-approval signals side by side, ranked by their mean percentile.
+
+    One aggregate pass over the ledger gives the counts, including the nine
+    first-digit counts behind the Benford deviation; the duplicate groups
+    come from one grouping on (vendor, date, bus). Percentiles run over the
+    vendor table, one row per vendor.
+    """
+    ledger = _ledger(spark, root)
+    digit = digits.first_digit("amount")
+    weekend = F.dayofweek("entry_date").isin(1, 7)
+    base = ledger.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("amount").cast("decimal(23,2)").alias("spend"),
+        F.count_if(in_band("amount", 900, APPROVAL_LIMIT)).alias("_under"),
+        F.count_if(digits.round_number_type("amount") >= 2).alias("_round"),
+        F.count(F.col("amount")).alias("_priced"),
+        F.count_if(weekend).alias("_weekend"),
+        F.count_if(F.col("countersigner_id") == F.col("employee_id")).alias("_self"),
+        F.count(digit).alias("_digits"),
+        *[F.count_if(digit == d).alias(f"_d{d}") for d in range(1, 10)])
+    dups = controls.duplicate_senders(ledger, ["entry_date", "bus_id"], "vendor_id") \
+        .select("vendor_id", "duplicate_groups")
+    def share(num, den):
+        return F.try_divide(num if not isinstance(num, str) else F.col(num), F.col(den).cast("double"))
+
+    mad = sum(F.abs(F.col(f"_d{d}") / F.col("_digits") - F.lit(math.log10(1 + 1 / d))) for d in range(1, 10)) / 9
+    card = base.join(dups, "vendor_id", "left").select(
+        "vendor_id", "invoices", "spend",
+        F.coalesce("duplicate_groups", F.lit(0)).alias("duplicate_groups"),
+        share("_under", "_priced").alias("under_limit_share"),
+        share(F.coalesce("duplicate_groups", F.lit(0)), "invoices").alias("duplicate_share"),
+        F.when(F.col("_digits") > 0, mad).alias("benford_mad"),
+        share("_round", "_priced").alias("round_share"),
+        share("_weekend", "invoices").alias("weekend_share"),
+        share("_self", "invoices").alias("self_approved_share"))
+    pct = [F.coalesce(F.percent_rank().over(Window.orderBy(F.col(s).asc_nulls_first())), F.lit(0.0))
+           for s in SCORECARD_SIGNALS]
+    scored = card.withColumn("risk_score", sum(pct) / len(pct))
+    ranked = scored.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("risk_score"), F.asc("vendor_id"))).cast("int"))
+    return ranked.select("vendor_id", "invoices", "spend", "duplicate_groups", *SCORECARD_SIGNALS,
+                         "risk_score", "rank")

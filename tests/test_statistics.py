@@ -112,3 +112,22 @@ def test_holdout_split_size_and_repeat(spark, sf001):
     b = models.holdout_split(spark, sf001)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.select(*models.KEYS).distinct().count() == n
+
+
+def test_vendor_scorecard_agrees_with_its_parts(spark, sf001):
+    from ledgerlens.plans import controls, digits
+    card = {r.vendor_id: r for r in controls.vendor_risk_scorecard(spark, sf001).collect()}
+    for r in digits.benford_by_cohort(spark, sf001).collect():
+        assert card[r.vendor_id].benford_mad == pytest.approx(r.mad, abs=1e-12)
+    dups = {r.vendor_id: r.duplicate_groups for r in controls.duplicate_senders(spark, sf001).collect()}
+    for v, r in card.items():
+        assert r.duplicate_groups == dups.get(v, 0)
+    led = duckdb_frame(sf001, DISTINCT_LEDGER)
+    for v, g in led.groupby("vendor_id"):
+        a = g.amount.dropna().astype(float)
+        assert card[v].invoices == len(g)
+        assert card[v].under_limit_share == pytest.approx(((a >= 900) & (a < 1000)).mean())
+    ranks = sorted(card.values(), key=lambda r: r.rank)
+    assert [r.rank for r in ranks] == list(range(1, len(card) + 1))
+    assert all(x.risk_score >= y.risk_score for x, y in zip(ranks, ranks[1:]))
+    assert all(0.0 <= r.risk_score <= 1.0 for r in ranks)
