@@ -223,3 +223,25 @@ def late_postings(df: DataFrame, date: str, loaded: str, by: Sequence[str], days
               .select(*by, "invoices", "late_invoices",
                       (F.col("late_invoices") / F.col("invoices")).alias("late_share"),
                       "max_delay_days"))
+
+
+def concentration(df: DataFrame, actor: str, partner: str, by: Sequence[str], amount: str,
+                  flag_share: float) -> DataFrame:
+    """Each partner's share of an actor's spend per group, with the actor's largest share.
+
+    Output: ``by``, actor, partner, invoices, amount, share, top_share and
+    ``concentrated`` (this partner is the actor's largest and holds more than
+    ``flag_share``). The shares come from two hash aggregates and a join of
+    their results, so no actor's rows are gathered in one task.
+    """
+    keys = [*by, actor]
+    pairs = df.where(F.col(amount).isNotNull()).groupBy(*keys, partner).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum(amount).cast("decimal(23,2)").alias("amount"))
+    totals = pairs.groupBy(*keys).agg(F.sum("amount").alias("_total"))
+    x = pairs.join(totals, keys).withColumn(
+        "share", F.try_divide(F.col("amount").cast("double"), F.col("_total").cast("double")))
+    top = x.groupBy(*keys).agg(F.max("share").alias("top_share"))
+    return (x.join(top, keys)
+             .withColumn("concentrated", F.coalesce((F.col("share") == F.col("top_share"))
+                                                    & (F.col("share") > flag_share), F.lit(False)))
+             .select(*by, actor, partner, "invoices", "amount", "share", "top_share", "concentrated"))

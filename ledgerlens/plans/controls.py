@@ -305,3 +305,30 @@ def vendor_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
         Window.orderBy(F.desc("risk_score"), F.asc("vendor_id"))).cast("int"))
     return ranked.select("vendor_id", "invoices", "spend", "duplicate_groups", *SCORECARD_SIGNALS,
                          "risk_score", "rank")
+
+
+#: Share of a signer's yearly spend above which one vendor counts as concentrated.
+CONCENTRATION_SHARE = 0.5
+
+
+def signer_vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per signer and year, each vendor's share of the spend the signer approved,
+    flagging a vendor that takes more than half of it."""
+    ledger = _ledger(spark, root).withColumn("year", F.year("entry_date"))
+    return controls.concentration(ledger, "employee_id", "vendor_id", ["year"], "amount",
+                                  CONCENTRATION_SHARE)
+
+
+SIGNER_VENDOR_CONCENTRATION_SQL = """
+WITH p AS (SELECT year(entry_date) AS year, employee_id, vendor_id, count(*) AS invoices,
+                  sum(amount)::DECIMAL(23,2) AS amount
+           FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries) WHERE amount IS NOT NULL
+           GROUP BY ALL),
+s AS (SELECT *, CASE WHEN sum(amount) OVER (PARTITION BY year, employee_id) <> 0
+                     THEN amount::DOUBLE / sum(amount) OVER (PARTITION BY year, employee_id)::DOUBLE END AS share
+      FROM p)
+SELECT year, employee_id, vendor_id, invoices, amount, share,
+       max(share) OVER (PARTITION BY year, employee_id) AS top_share,
+       coalesce(share = max(share) OVER (PARTITION BY year, employee_id) AND share > 0.5, false) AS concentrated
+FROM s
+"""
