@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import new_output_dir
+from ledgerlens.session import write_intermediate
 
 #: Value buckets per group for running sums; bounds the rows one window task
 #: sees to roughly 1/64 of its group.
@@ -112,10 +112,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Used to cut lineage where later steps must see exactly the same rows
     (for example partition ids from a sort).
     """
-    spark: SparkSession = df.sparkSession
-    path = new_output_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_intermediate(df, name)[0]
 
 
 def global_positions(df: DataFrame, order: Sequence, start: int = 0,

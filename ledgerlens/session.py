@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every ledgerlens job relies on. Adaptive execution re-plans joins
 #: from runtime sizes (a small side becomes a broadcast only once its real size
@@ -54,3 +55,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+#: Intermediate folders that this process made and has not removed yet.
+_intermediate: dict[str, SparkSession] = {}
+
+
+def write_intermediate(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh shared folder; returns it read back, and the folder.
+
+    Later steps then read the same rows, also after an executor was lost. The
+    folder stays until ``remove_intermediates``, at the latest until this process
+    ends, because results that are still to be computed may read it.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    if not _intermediate:
+        atexit.register(remove_intermediates)
+    _intermediate[path] = spark
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_intermediates(*paths: str) -> None:
+    """Remove intermediate folders of this process: those given, or else all."""
+    for path in paths or list(_intermediate):
+        spark = _intermediate.pop(path, None)
+        if spark is not None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
