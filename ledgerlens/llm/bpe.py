@@ -122,9 +122,7 @@ def text_bytes(spark: SparkSession, ids: Column, model: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        values, ends = rows.flatten().to_pylist(), np.cumsum(
-            [0, *(n or 0 for n in rows.value_lengths().to_pylist())])
-        return pa.array([codec.decode(values[a:b]) if known else None for a, b, known in
-                         zip(ends[:-1], ends[1:], rows.is_valid().to_pylist())], pa.binary())
+        return pa.array([codec.decode(row.values.to_numpy().tolist()) if row.is_valid else None
+                         for row in rows], pa.binary())
 
     return decode(ids)
