@@ -282,13 +282,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _links(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Compares the members of each cluster; small clusters share a group."""
+    """Compares the members of each cluster; small clusters share a group.
+
+    Members grow with the corpus, so they are never broadcast to its texts.
+    """
     block: Column = F.pmod(F.xxhash64("id"), F.col("blocks"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     packs = F.when(F.col("blocks") == 1, F.pmod(
-        F.xxhash64("cluster"), F.lit(4 * total // BLOCK_SHINGLES + 1))).otherwise(-1 - F.col("cluster"))
-    blocks = (texts.join(members.select("id", "cluster", "blocks", packs.alias("pack"),
-                                        block.alias("block")), "id"))
+        F.xxhash64("cluster"), F.lit(16 * total // BLOCK_SHINGLES + 1))).otherwise(-1 - F.col("cluster"))
+    placed = members.select("id", "cluster", "blocks", packs.alias("pack"), block.alias("block"))
+    blocks = texts.join(placed.hint("merge"), "id")
     dealt = _shingles(blocks, n).select(
         "id", "cluster", "pack", "shingles", "block",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
