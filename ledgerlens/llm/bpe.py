@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -34,7 +35,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 FIRST_CHAR = 256
 
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-MAX_REMEMBERED = 200_000
+MAX_REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -88,9 +89,11 @@ class Codec(dict):
         self[token] = ids
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        pieces = self.split(text) if text else ()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+    def encode(self, text: str | None, to: array) -> int:
+        """Appends the ids of a text; returns how many there are in all."""
+        if text:
+            to.extend(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        return len(to)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -107,10 +110,9 @@ def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        ids = [codec.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
+        codec, ids = _codec(shared.value), array("i")
+        ends = [0, *(codec.encode(text.as_py(), ids) for text in texts)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.asarray(ids))
 
     return encode(text)
 
