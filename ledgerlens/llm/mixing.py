@@ -131,8 +131,9 @@ def taken_texts(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id",
         F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")).alias("_mix_copy"),
         F.floor(F.col("taken") / F.col("size")).alias("_mix_whole"))
     words = F.regexp_extract_all(text_col, F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
-    cut = F.array_join(F.slice(words, (F.col("_mix_start") + 1).cast("int"),
-                               F.col("_mix_part").cast("int")), "")
+    start, part = F.col("_mix_start").cast("int"), F.col("_mix_part").cast("int")
+    head = F.greatest(F.lit(0), start + part - F.size(words))  # reading ended in the document it began in
+    cut = F.array_join(F.concat(F.slice(words, F.lit(1), head), F.slice(words, start + 1, part)), "")
     text = F.when(F.col("_mix_copy") > F.col("_mix_whole"), cut).otherwise(F.col(text_col))
     joined = docs.join(plan, docs[id_col] == plan["_mix_id"])
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -21,6 +21,9 @@ DRAWN_PER_RANGE = 16
 RANGE_RECORDS = 100_000
 MOST_RANGES = 1 << 15
 
+#: Ranges with more than so many times their due are subdivided by record.
+OVERFULL = 3
+
 
 def _split_points(rows: DataFrame, ranges: int, total: int) -> list[int]:
     """Boundaries between ``ranges`` ranges, from a size-weighted sample of keys."""
@@ -62,9 +65,9 @@ def shard_records(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     rows = rows.withColumn("range", _range_of(F.col("key"), _split_points(rows, ranges, total)))
 
     filled = rows.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("records"))
-    pieces = filled.select("range", F.ceil(F.greatest(
-        F.col("bytes") * ranges / max(total, 1) / 4, F.col("records") / (4 * RANGE_RECORDS))).alias("pieces"))
-    pieces, _ = write_intermediate(pieces.where("pieces > 1"), "overfull")
+    times_full = F.greatest(F.col("bytes") * ranges / max(total, 1), F.col("records") / RANGE_RECORDS)
+    pieces, _ = write_intermediate(filled.where(times_full > OVERFULL).select(
+        "range", F.ceil(times_full).alias("pieces")), "overfull")
     rows = rows.join(pieces, "range", "left").withColumn(
         "piece", F.coalesce(F.pmod(F.xxhash64("id"), F.col("pieces")), F.lit(0))).drop("pieces")
 
