@@ -5,7 +5,7 @@ Suspect years are 2019-2021; every other year, 2022 included, is baseline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import try_ratio
@@ -112,15 +112,18 @@ def yearly_fleet_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def growth_vs_fleet(spark: SparkSession, root: str) -> DataFrame:
-    """Growth analysis: yearly invoices, spend and buses in service, raw and scaled.
+    """Growth analysis: yearly invoices, spend and buses in service, raw and scaled."""
+    return write_growth_tables(spark, root, new_output_dir(spark, "growth_vs_fleet"))
 
-    Writes the yearly table; ``correlation_matrix`` reads the same rows.
-    """
-    t = ops.min_max_scale(yearly_fleet_table(spark, root), ["invoices", "spend", "active_buses"])
-    out = new_output_dir(spark, "growth_vs_fleet")
-    t.select("year", "invoices", "spend", "active_buses", "invoices_scaled", "spend_scaled",
-             "active_buses_scaled").write.parquet(out)
-    return spark.read.parquet(out)
+
+def write_growth_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Writes ``yearly`` and ``correlations`` under ``out``; returns the yearly table."""
+    measures = ["invoices", "spend", "active_buses"]
+    ops.min_max_scale(yearly_fleet_table(spark, root), measures).select(
+        "year", *measures, *[f"{m}_scaled" for m in measures]).write.parquet(f"{out}/yearly")
+    yearly = spark.read.parquet(f"{out}/yearly")
+    ops.correlation_matrix(yearly, measures).write.parquet(f"{out}/correlations")
+    return yearly
 
 
 GROWTH_VS_FLEET_SQL = """
@@ -180,19 +183,24 @@ FROM u
 def qq_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Quantile-quantile pairs of scaled yearly invoices and spend.
 
-    With one point per year, the quantiles at i / (n - 1) are the separately
-    sorted scaled values, so each side is ranked on its own and joined on rank.
-    The yearly table has one row per calendar year.
+    There is one pair for each year. A year without amounts has no scaled spend,
+    so each side is interpolated at the same fractions of its own values.
     """
     yearly = (_ledger(spark, root).groupBy(F.year("entry_date").alias("year"))
               .agg(F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("spend")))
-    s = ops.min_max_scale(yearly, ["invoices", "spend"])
-    xs = s.select((F.row_number().over(Window.orderBy("invoices_scaled")) - 1).cast("int").alias("i"),
-                  F.col("invoices_scaled").alias("x"))
-    ys = s.where(F.col("spend_scaled").isNotNull()).select(
-        (F.row_number().over(Window.orderBy("spend_scaled")) - 1).cast("int").alias("i"),
-        F.col("spend_scaled").alias("y"))
-    return xs.join(ys, "i").select("i", "x", "y", (F.col("y") - F.col("x")).alias("distance"))
+    sides = ops.min_max_scale(yearly, ["invoices", "spend"]).agg(
+        F.array_sort(F.collect_list("invoices_scaled")).alias("xs"),
+        F.array_sort(F.collect_list("spend_scaled")).alias("ys"))
+    points = sides.select("xs", "ys", F.posexplode("xs").alias("i", "x"))
+
+    def quantile(values: str) -> Column:
+        last = F.size(values) - 1
+        at = F.coalesce(try_ratio(F.col("i") * last, F.size("xs") - 1), F.lit(0.0))
+        low = F.get(F.col(values), F.floor(at).cast("int"))
+        high = F.get(F.col(values), F.ceil(at).cast("int"))
+        return low + (at - F.floor(at)) * (high - low)
+
+    return points.select("i", "x", quantile("ys").alias("y")).withColumn("distance", F.col("y") - F.col("x"))
 
 
 QQ_PAIRS_SQL = """

@@ -45,7 +45,8 @@ class _TableCells(HTMLParser):
         if tag == "table":
             self.depth += 1
         elif self.depth == 1 and tag == "tr":
-            self.row, self.cell = [], None
+            self._close_row()  # HTML lets a row end without its end tag
+            self.row = []
         elif self.depth == 1 and tag == "td" and self.row is not None:
             self.cell = []
             self.row.append(self.cell)
