@@ -105,7 +105,10 @@ def _codec(model: bytes) -> Codec:
 
 
 def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
-    """The token ids of each text, as ``array<int>``."""
+    """The token ids of each text, as ``array<int>``.
+
+    Declared as not repeatable: else Spark would encode again for each function of the ids.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
@@ -114,7 +117,7 @@ def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
         ends = [0, *(codec.encode(text.as_py(), ids) for text in texts)]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.asarray(ids))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def text_bytes(spark: SparkSession, ids: Column, model: bytes) -> Column:
