@@ -14,9 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +24,22 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-#: How texts are cut into pre-tokens before merging (letters, digits, other
-#: signs, white space), as the vocabulary's publisher states it.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+#: How texts are cut into pre-tokens before merging: letters, contractions, digits, other
+#: signs, white space. The vocabulary's publisher lists contractions first; no match can
+#: start with both a quote and a letter or space, so the cuts are the same, found sooner.
+SPLIT_PATTERN = (r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 #: Byte b is written as the character with code point FIRST_CHAR + b.
 FIRST_CHAR = 256
 
-#: Pre-tokens whose ids a worker remembers before it starts afresh.
-MAX_REMEMBERED = 100_000
+#: Stands between pre-tokens that are encoded together. UTF-8 never holds this byte.
+BETWEEN = b"\xff"
+
+#: Pre-tokens encoded in one call, and those whose ids a worker remembers (about 200 bytes
+#: each) before it starts afresh.
+ENCODED_TOGETHER = 500
+MAX_REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,13 +54,15 @@ def default_vocabulary() -> str:
 
 
 def _as_chars(data: bytes) -> str:
-    return "".join(chr(FIRST_CHAR + b) for b in data)
+    return (np.frombuffer(data, np.uint8) + np.uint16(FIRST_CHAR)).astype("<u2").tobytes().decode("utf-16-le")
 
 
 def model_from_ranks(ranks: dict[bytes, int]) -> bytes:
     """A serialised sentencepiece model whose piece ids are the ranks."""
     if sorted(ranks.values()) != list(range(len(ranks))):
         raise ValueError("ranks must run from 0 without gaps")
+    if BETWEEN not in ranks or any(BETWEEN in piece for piece in ranks if piece != BETWEEN):
+        raise ValueError("byte FF must be a piece of its own and part of no other")
     model = model_pb2.ModelProto()
     for piece in sorted(ranks, key=ranks.get):
         model.pieces.add(piece=_as_chars(piece), score=-float(ranks[piece]))
@@ -68,32 +74,46 @@ def model_from_ranks(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-class Codec(dict):
-    """Encodes and decodes with one model; as a dict, maps pre-tokens to ids."""
+class Codec:
+    """Encodes and decodes with one model, remembering the ids of pre-tokens."""
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
-        super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
         size = self.processor.get_piece_size() - 1
         self.pieces = [bytes(ord(c) - FIRST_CHAR for c in self.processor.id_to_piece(i))
                        for i in range(size)]
         self.whole = {piece: i for i, piece in enumerate(self.pieces)}
-
-    def __missing__(self, token: str) -> tuple[int, ...]:
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        data = token.encode()
-        known = self.whole.get(data)
-        ids = (known,) if known is not None else tuple(self.processor.encode(_as_chars(data)))
-        self[token] = ids
-        return ids
-
-    def encode(self, text: str | None, to: array) -> int:
-        """Appends the ids of a text; returns how many there are in all."""
-        if text:
-            to.extend(chain.from_iterable(map(self.__getitem__, self.split(text))))
-        return len(to)
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, tokens: list[str]) -> None:
+        """Remembers the ids of pre-tokens, as the bytes of 32-bit integers."""
+        merged = []
+        for token in tokens:
+            piece = self.whole.get(token.encode())
+            if piece is None:
+                merged.append(token)
+            else:
+                self.known[token] = np.int32(piece).tobytes()
+        for start in range(0, len(merged), ENCODED_TOGETHER):
+            some = merged[start:start + ENCODED_TOGETHER]
+            data = BETWEEN.join([token.encode() for token in some])
+            ids = np.array(self.processor.encode(_as_chars(data)), np.int32)
+            ends = np.append(np.flatnonzero(ids == self.whole[BETWEEN]), len(ids)) * 4
+            ids, begin = ids.tobytes(), 0
+            for token, end in zip(some, ends.tolist(), strict=True):
+                self.known[token] = ids[begin:end]
+                begin = end + 4
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text, as the bytes of 32-bit integers."""
+        tokens = self.split(text or "")
+        new = set(tokens).difference(self.known)
+        if len(self.known) + len(new) > MAX_REMEMBERED:
+            self.known.clear()
+            new = set(tokens)
+        self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, tokens))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -113,9 +133,11 @@ def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids = _codec(shared.value), array("i")
-        ends = [0, *(codec.encode(text.as_py(), ids) for text in texts)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.asarray(ids))
+        codec, ids, ends = _codec(shared.value), bytearray(), [0]
+        for text in texts:
+            ids += codec.encode(text.as_py())
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
 
     return encode.asNondeterministic()(text)
 
