@@ -1,5 +1,7 @@
 """Expected-spend models against hand-worked and brute-force results."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,35 @@ def test_least_squares_matches_numpy_with_factor(spark):
     assert np.allclose([r.p for r in pred], design @ want, atol=1e-8)
 
 
+def test_least_squares_with_two_factors_and_incomplete_rows(spark):
+    rng = np.random.default_rng(11)
+    n = 600
+    x, g, h = rng.normal(size=n), rng.integers(0, 4, size=n), rng.integers(0, 3, size=n)
+    y = 3.0 - x + 2.0 * (g == 2) - 4.0 * (h == 1) + rng.normal(scale=0.2, size=n)
+    rows = [(float(a), int(b), int(c), float(d)) for a, b, c, d in zip(x, g, h, y)]
+    df = spark.createDataFrame(rows + [(None, 1, 1, 5.0), (1.0, None, 1, 5.0), (1.0, 1, 1, None)],
+                               "x double, g bigint, h bigint, y double")
+    fit = ops.fit_linear(df, "y", ["x"], ["g", "h"])
+    design = np.column_stack([np.ones(n), x] + [g == v for v in (1, 2, 3)] + [h == v for v in (1, 2)])
+    assert fit.n == n
+    assert np.allclose([fit.coef[t] for t in fit.design.terms], np.linalg.lstsq(design, y, rcond=None)[0],
+                       atol=1e-8)
+
+
+def test_too_many_terms_are_refused(spark):
+    levels = {"g": list(range(ops.MAX_TERMS + 1))}
+    with pytest.raises(ValueError):
+        ops.fit_linear(spark.range(3).selectExpr("id AS g", "id AS y"), "y", [], ["g"], levels=levels)
+
+
+@pytest.mark.parametrize("t,df,p", [
+    (1.0, 1, 0.5), (12.706204736174707, 1, 0.05), (math.sqrt(2), 2, 1 - math.sqrt(0.5)), (0.0, 7, 1.0),
+    (2.228138851964939, 10, 0.05), (1.959963984540054, 1e11, 0.05), (6.0, 1e11, math.erfc(6 / math.sqrt(2)))])
+def test_student_t_probabilities(t, df, p):
+    assert ops.t_two_sided_p(t, df) == pytest.approx(p, rel=1e-8)
+    assert ops.t_two_sided_p(-t, df) == ops.t_two_sided_p(t, df)
+
+
 def test_boosted_trees_learn_a_step_and_a_factor(spark):
     rng = np.random.default_rng(3)
     n = 2000
