@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import in_band
 
-#: Overlapping bands just under an approval limit of 1,000 and at or over it,
-#: as (name, lower bound, upper bound); ``None`` is unbounded.
-LIMIT_BANDS_1000 = (
-    ("from_850", 850, 1000),
-    ("from_900", 900, 1000),
-    ("from_995", 995, 1000),
-    ("from_999", 999, 1000),
-    ("at_or_over", 1000, None),
-)
-
 
 def limit_bands(limit: float, starts: Sequence[float] = (850, 900, 995, 999)):
     """Bands ``from_<s>`` = [s, limit) for each start, plus ``at_or_over``."""

@@ -11,33 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import col_, currency_text, full_name, in_band, years_between
+from ledgerlens.functions.columns import currency_text, full_name, in_band, years_between
 
 
 # --- filters and reshaping -------------------------------------------------
 
-def select_records(df: DataFrame, where: Column | str | None = None,
-                   cols: Sequence[str | Column] | None = None) -> DataFrame:
-    """Filter (any boolean expression) then project."""
-    if where is not None:
-        df = df.where(where)
-    return df.select(*cols) if cols else df
-
-
 def amount_band(df: DataFrame, amount: str, lo=None, hi=None) -> DataFrame:
     """Rows with ``lo <= amount < hi``; either bound may be omitted."""
     return df.where(in_band(amount, lo, hi))
 
 
-def prefix_filter(df: DataFrame, col: str, prefix: str, negate: bool = False) -> DataFrame:
-    """Case-sensitive prefix match, or its complement (NULLs match neither)."""
-    cond = F.col(col).startswith(prefix)
-    return df.where(~cond if negate else cond)
-
-
 def period_filter(df: DataFrame, date: str, ranges: Iterable[tuple[int, int]] = (),
                   years: Iterable[int] = ()) -> DataFrame:
     """Keep dates in a union of inclusive year ranges and single years.
@@ -56,40 +42,8 @@ def period_filter(df: DataFrame, date: str, ranges: Iterable[tuple[int, int]] =
     return df.where(cond)
 
 
-def member_filter(df: DataFrame, col: str, values: Sequence | DataFrame) -> DataFrame:
-    """Keep listed members; a DataFrame of members becomes a semi join."""
-    if isinstance(values, DataFrame):
-        return df.join(values.select(F.col(values.columns[0]).alias(col)).distinct(), col, "left_semi")
-    return df.where(F.col(col).isin(list(values)))
-
-
-def parse_dates(df: DataFrame, cols: Sequence[str], fmt: str = "yyyy-MM-dd",
-                lenient: bool = True) -> DataFrame:
-    """Text columns to dates; lenient mode gives NULL for unparseable text."""
-    for c in cols:
-        df = df.withColumn(c, F.try_to_date(F.col(c), F.lit(fmt)) if lenient
-                           else F.to_date(F.col(c), fmt))
-    return df
-
-
-def mask_rows(df: DataFrame, keep: Column) -> DataFrame:
-    """Keep every row but blank all columns of rows failing ``keep``."""
-    return df.select(*[F.when(keep, F.col(c)).alias(c) for c in df.columns])
-
-
-def melt_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Wide to long: (ids, variable, value)."""
-    return df.unpivot(list(ids), list(measures), "variable", "value")
-
-
 # --- joins -----------------------------------------------------------------
 
-def dimension_lookup(df: DataFrame, dim: DataFrame, keys: str | Sequence[str],
-                     how: str = "inner") -> DataFrame:
-    """Equi-join a fact to a dimension on one or more keys."""
-    return df.join(dim, keys if isinstance(keys, str) else list(keys), how)
-
-
 def resolve_bridge(bridge: DataFrame, left: DataFrame, left_key: str,
                    right: DataFrame, right_key: str) -> DataFrame:
     """Name both sides of a many-to-many table (inner joins)."""
@@ -167,17 +121,6 @@ def list_members(df: DataFrame, by: str, col: str, sep: str = ",") -> DataFrame:
         F.array_join(F.array_sort(F.collect_set(col)), sep).alias("members"))
 
 
-def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def offering_breadth(bridge: DataFrame, vendor: str, category: str) -> DataFrame:
-    """Distinct categories per vendor, most first (rank from 1)."""
-    out = bridge.groupBy(vendor).agg(F.count_distinct(category).alias("categories"))
-    w = Window.orderBy(F.desc("categories"), F.asc(vendor))
-    return out.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 # --- scalar column sets ----------------------------------------------------
 
 def calendar_attributes(df: DataFrame, date: str, fiscal_start_month: int = 7) -> DataFrame:
@@ -237,23 +180,6 @@ def text_keys(df: DataFrame, ref: str, memo: str) -> DataFrame:
     )
 
 
-def conditional_columns(df: DataFrame, amount: str, countersigner: str, limit: float) -> DataFrame:
-    """NULL defaults, a simple and a searched CASE, and capping."""
-    return df.select(
-        "*",
-        F.coalesce(F.col(countersigner), F.lit(0)).alias("countersigner_or_zero"),
-        F.when(F.col(amount) >= limit, "needs_two").otherwise("needs_one").alias("signatures"),
-        F.least(F.col(amount), F.lit(limit).cast("decimal(13,2)")).alias("capped_amount"),
-    )
-
-
-def with_columns(df: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
-    """Per-row values that build on one another, added in order."""
-    for name, expr in steps.items():
-        df = df.withColumn(name, expr)
-    return df
-
-
 # --- sorting, previews and combining ------------------------------------------
 
 def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]]) -> DataFrame:

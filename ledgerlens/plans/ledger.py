@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import full_name, in_band, years_between
+from ledgerlens.functions.columns import in_band, years_between
 from ledgerlens.operators import ledger as ops
 from ledgerlens.sources.tables import ledger_entries, read_table
 
@@ -261,9 +261,3 @@ SELECT row_number() OVER (ORDER BY amount DESC, entry_id)::INT AS rank, entry_id
 FROM (SELECT DISTINCT ON (entry_id) * FROM ledger_entries) WHERE amount IS NOT NULL
 ORDER BY amount DESC, entry_id LIMIT 100
 """
-
-
-def staff_names(spark: SparkSession, root: str) -> DataFrame:
-    """Staff with their full names (first, a space, last)."""
-    return _t(spark, root, "staff").select("employee_id",
-                                           full_name("first_name", "last_name").alias("employee_name"))
