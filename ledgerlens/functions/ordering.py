@@ -1,7 +1,7 @@
 """Order statistics that stay distributed.
 
 A window over a whole table, or over one very large group, runs in a single
-task. The helpers here avoid that:
+task. The helpers here avoid that where a table is large:
 
 * ``cumulative_weights`` computes running sums in value order. Rows are cut
   into value buckets at approximate quantile boundaries of their group; the
@@ -18,34 +18,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import write_intermediate
 
-#: Value buckets per group for running sums; bounds the rows one window task
-#: sees to roughly 1/64 of its group.
-DEFAULT_BUCKETS = 64
+#: Rows that one window task sorts for running sums, about, and most value buckets of a group.
+BUCKET_ROWS = 1_000_000
+MOST_BUCKETS = 10_000
+
+
+def bucket_count(rows: int, bucket_rows: int = BUCKET_ROWS) -> int:
+    """Value buckets for a table of ``rows`` rows."""
+    return max(1, min(MOST_BUCKETS, -(-rows // bucket_rows)))
+
+
+def _bucket_of(value: Column, bounds: Column, buckets: int) -> Column:
+    """How many of the sorted ``bounds`` lie below ``value``, by binary search."""
+    steps = F.lit([1 << s for s in reversed(range(buckets.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: found + F.when(
+        F.get(bounds, found + step - 1) < value, step).otherwise(0))
 
 
 def cumulative_weights(df: DataFrame, by: Sequence[str], order: str,
-                       weights: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                       weights: Sequence[str], bucket_rows: int = BUCKET_ROWS,
                        prefix: str = "cum_") -> DataFrame:
     """Add ``prefix + w`` = sum of ``w`` over rows of the group with order <= this.
 
     ``df`` must hold one row per (``by``, ``order``) value, as produced by a
-    grouped count; ``order`` must be numeric or a date.
+    grouped count; ``order`` must be numeric or a date. Its rows are counted
+    first to choose the number of buckets, so pass a table that is written.
     """
     by = list(by)
+    through = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = bucket_count(df.count(), bucket_rows)
+    if buckets == 1:
+        return df.select("*", *[F.sum(w).over(through.partitionBy(*by).orderBy(order)).alias(prefix + w)
+                                for w in weights])
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*by).agg(
         F.percentile_approx(F.col(order), probs, 10000).alias("_bounds"))
     x = df.join(bounds, by) if by else df.crossJoin(bounds)
-    x = x.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
-    ).drop("_bounds")
-    inner = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_bucket", _bucket_of(F.col(order), F.col("_bounds"), buckets)).drop("_bounds")
+    inner = through.partitionBy(*by, "_bucket").orderBy(order)
     for w in weights:
         x = x.withColumn(f"_in_{w}", F.sum(w).over(inner))
     totals = x.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
@@ -78,6 +93,7 @@ def quantiles_from_counts(counts: DataFrame, by: Sequence[str], value: str,
     column per entry of ``probs``.
     """
     by = list(by)
+    counts = materialize(counts, "value_counts")
     cum = cumulative_weights(counts, by, value, ["_w"])
     n = counts.groupBy(*by).agg(F.sum("_w").alias("n"))
     x = cum.join(n, by) if by else cum.crossJoin(n)

@@ -200,6 +200,11 @@ def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
                                       "vendor_name", NEAR_DUPLICATE_MAX_DISTANCE)
 
 
+def alike_payee_names(spark: SparkSession, root: str) -> DataFrame:
+    """Payee pairs whose names sound alike or begin alike: perhaps one payee registered twice."""
+    return names.alike_pairs(read_table(spark, root, "payees"), "vendor_id", "vendor_name")
+
+
 def split_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Same vendor, bus and day: two or more under-limit invoices that together reach the limit."""
     out = controls.split_invoices(_ledger(spark, root, in_band("amount", None, APPROVAL_LIMIT)),

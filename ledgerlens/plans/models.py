@@ -81,6 +81,14 @@ def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(fit.coefficient_rows(), _COEF_SCHEMA)
 
 
+def spend_model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """F, log-likelihood, AIC and BIC of the spend model, and the shape of its residuals."""
+    rows = model_rows(spark, root)
+    fit = ops.fit_linear(rows, "spend", NUMERIC, FACTORS)
+    return ops.fit_diagnostics(rows.withColumn("predicted", fit.prediction()), "spend", "predicted",
+                               fit.n - fit.df_resid)
+
+
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Fit quality of the spend model on its training rows and on held-out rows."""
     rows = materialize(split_rows(model_rows(spark, root), MAX_TEST_ROWS, SPLIT_SEED), "spend_split")
@@ -193,8 +201,8 @@ COUNT_NUMERIC = ["year", "month", "road_conditions", "model_quality", "years_in_
 COUNT_KEYS = ["bus_id", "year", "month"]
 
 
-def invoice_count_model(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices per bus and month modelled by least squares and boosted trees on one holdout."""
+def _count_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, list]]:
+    """Train and test rows of invoices per bus and month, and the factor levels in training."""
     ledger = distinct_entries(_t(spark, root, "ledger_entries"))
     buses = _t(spark, root, "fleet_buses").select("bus_id", "model_id", "road_conditions", "first_in_service")
     models = _t(spark, root, "bus_models").select("model_id", "model_quality")
@@ -207,9 +215,22 @@ def invoice_count_model(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("road_conditions").isNotNull()))
     rows = materialize(split_rows(rows, 4000, 5, COUNT_KEYS), "count_split")
     train = rows.where(F.col("split") == "train")
-    levels = ops.factor_levels(train, ["model_id"])
+    return train, rows.where(F.col("split") == "test"), ops.factor_levels(train, ["model_id"])
+
+
+def invoice_count_model(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices per bus and month modelled by least squares and boosted trees on one holdout."""
+    train, test, levels = _count_split(spark, root)
     lin = ops.fit_linear(train, "invoices", COUNT_NUMERIC, ["model_id"], levels=levels)
     model, features = ops.fit_boosted(train, "invoices", COUNT_NUMERIC, levels, BOOST_SEED)
-    test = rows.where(F.col("split") == "test").withColumn("linear_pred", lin.prediction())
+    test = test.withColumn("linear_pred", lin.prediction())
     out = ops.boosted_predict(model, features, test, "boosted_pred")
     return out.select("bus_id", "year", "month", "invoices", "linear_pred", "boosted_pred")
+
+
+def invoice_count_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much worse the boosted model of invoice counts gets when one feature's values are exchanged."""
+    train, test, levels = _count_split(spark, root)
+    model, features = ops.fit_boosted(train, "invoices", COUNT_NUMERIC, levels, BOOST_SEED)
+    return ops.shuffled_errors(test, "invoices", [*COUNT_NUMERIC, "model_id"], COUNT_KEYS, BOOST_SEED,
+                               lambda rows: ops.boosted_predict(model, features, rows, "predicted"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import re
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -10,8 +11,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.names import deletion_variants, near_duplicate_pairs
-from ledgerlens.sources import changes, ingest
+from ledgerlens.operators.names import alike_pairs, near_duplicate_pairs, sound_code
+from ledgerlens.sources import changes, ingest, totals
 from ledgerlens.sources.tables import FLEET_SCHEMA, LEDGER_SCHEMA
 
 
@@ -42,11 +43,6 @@ def _all_pairs(rows, k):
     return out
 
 
-def test_deletion_variants_cover_edits():
-    assert "abc" in deletion_variants("abc", 1)
-    assert set(deletion_variants("ab", 2)) == {"ab", "a", "b", ""}
-
-
 def test_near_duplicates_equal_all_pairs(spark, sf001):
     payees = spark.read.parquet(os.path.join(sf001, "payees.parquet"))
     # Made-up names: case and padding differences, accents, equal names, short and empty names.
@@ -62,6 +58,62 @@ def test_near_duplicates_equal_all_pairs(spark, sf001):
     assert any(a == 48 and b == 108 and d == 0 for a, b, _, _, d in got)
 
 
+def test_near_duplicates_of_edited_words(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choice("abé🙂") for _ in range(draw.randrange(14))) for _ in range(120)]
+    rows = list(enumerate(words))
+    names = spark.createDataFrame(rows, "id long, name string")
+    for k in (0, 1, 3):
+        assert {tuple(r) for r in near_duplicate_pairs(names, "id", "name", k).collect()} == _all_pairs(rows, k)
+
+
+def test_sound_codes(spark):
+    codes = {"Pfister": "P236", "ashcraft & co": "A261", "Tymczak": "T522", "12 Honeyman": "H555", "Élan": "É450",
+             "élan": "É450", "Bébé": "B100", "404": None, "": None, "Oak": "O200"}
+    rows = spark.createDataFrame([(n,) for n in codes], "name string").select("name", sound_code("name")).collect()
+    assert {n: c for n, c in rows} == codes
+
+
+def test_alike_names_equal_all_pairs(spark, sf001):
+    payees = spark.read.parquet(os.path.join(sf001, "payees.parquet"))
+    # Made-up names: other case, punctuation, a shared beginning, none at all.
+    extra = spark.createDataFrame([(101, "O'Neil Parts"), (102, "ONEIL"), (103, "..."), (104, None), (105, "Onil"), (106, "7")],
+                                  "vendor_id bigint, vendor_name string")
+    names = payees.unionByName(extra)
+    rows = {r[0]: r[1:] for r in names.select("vendor_id", "vendor_name", sound_code("vendor_name")).collect()}
+    want = set()
+    for i, j in combinations(sorted(rows), 2):
+        (a, sound_a), (b, sound_b) = rows[i], rows[j]
+        x, y = ("".join(c for c in (n or "").lower() if c.isalnum()) for n in (a, b))
+        sound, start = sound_a is not None and sound_a == sound_b, bool(x and y) and (x.startswith(y) or y.startswith(x))
+        if sound or start:
+            want.add((i, j, a, b, sound, start))
+    assert {tuple(r) for r in alike_pairs(names, "vendor_id", "vendor_name").collect()} == want
+    assert (101, 102, "O'Neil Parts", "ONEIL", False, True) in want
+
+
+# --- vendor totals kept current --------------------------------------------------
+
+def test_vendor_totals_survive_repeats_voids_and_stops(spark):
+    day, store = dt.date(2020, 5, 9), _fresh("totals")
+    entries = lambda *rows: spark.createDataFrame(
+        [(i, v, day, a and Decimal(a)) for i, v, a in rows],
+        "entry_id long, vendor_id long, entry_date date, amount decimal(13,2)")
+    voids = lambda *ids: spark.createDataFrame([(i,) for i in ids], "entry_id long")
+    now = lambda: {r.vendor_id: (r.invoices, r.spend) for r in totals.vendor_totals(spark, store).collect()}
+    assert now() == {}
+    first = entries((1, 1, "5"), (1, 1, "5"), (2, 1, "7"), (3, 2, None), (4, 3, "1"))
+    totals.apply_delivery(spark, store, first, voids(2, 2, 9))
+    assert now() == {1: (1, 5), 2: (1, None), 3: (1, 1)}
+    totals.apply_delivery(spark, store, first, voids(2, 9))
+    assert now() == {1: (1, 5), 2: (1, None), 3: (1, 1)}
+    spark.range(3).write.parquet(f"{store}/delivery-stopped/entries")  # left behind by a run that stopped
+    totals.apply_delivery(spark, store, entries((9, 1, "8"), (5, 1, "2.50")), voids(4))
+    assert now() == {1: (2, Decimal("7.50")), 2: (1, None)}
+    totals.apply_delivery(spark, store, entries((4, 3, "1")), voids(3))
+    assert now() == {1: (2, Decimal("7.50"))}
+
+
 # --- amounts delivered as text ---------------------------------------------------
 
 _NUM = re.compile(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")

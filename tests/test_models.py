@@ -82,3 +82,29 @@ def test_boosted_trees_learn_a_step_and_a_factor(spark):
     rmse = scored.where("g != 99").select(F.sqrt(F.avg((F.col("y") - F.col("p")) ** 2))).first()[0]
     assert rmse < 0.5 * float(np.std(y))
     assert scored.where("g = 99").first().p is not None
+
+
+def test_diagnostics_equal_numpy(spark):
+    draw = np.random.default_rng(5)
+    x, y = draw.normal(size=80), draw.normal(size=80)
+    scored = spark.createDataFrame([(float(a), float(b)) for a, b in zip(y, np.polyval(np.polyfit(x, y, 1), x))],
+                                   "y double, p double")
+    r = ops.fit_diagnostics(scored, "y", "p", 2).first()
+    e = y - np.polyval(np.polyfit(x, y, 1), x)
+    rss, tss = (e ** 2).sum(), ((y - y.mean()) ** 2).sum()
+    likely = -40 * (np.log(2 * np.pi) + np.log(rss / 80) + 1)
+    skew, kurtosis = (e ** 3).mean() / (rss / 80) ** 1.5, (e ** 4).mean() / (rss / 80) ** 2
+    assert (r.n, r.k) == (80, 2)
+    assert list(r)[2:] == pytest.approx([(tss - rss) / (rss / 78), likely, 4 - 2 * likely, 2 * np.log(80) - 2 * likely,
+                                         skew, kurtosis, 80 / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4)])
+    perfect = ops.fit_diagnostics(scored.withColumn("p", scored["y"]), "y", "p", 2).first()
+    assert tuple(perfect) == (80, 2) + (None,) * 7
+    assert ops.fit_diagnostics(scored, "y", "p", 1).first().f_statistic is None
+
+
+def test_exchanged_features_raise_the_error_only_if_used(spark):
+    rows = spark.createDataFrame([(i, float(i % 7), 4.0, 3.0 * (i % 7)) for i in range(200)],
+                                 "id long, used double, same double, y double")
+    got = {r.feature: r for r in ops.shuffled_errors(
+        rows, "y", ["used", "same"], ["id"], 1, lambda t: t.selectExpr("*", "3 * used + 1 AS predicted")).collect()}
+    assert got["used"].increase > 1 and got["same"].increase == 0 and got["used"].test_rmse == 1

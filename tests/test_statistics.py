@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerlens.functions.ordering import bucket_count, cumulative_weights
 from ledgerlens.operators import growth as gops
 from ledgerlens.plans import growth, models, profile, sampling
 from oracle import duckdb_frame
@@ -131,3 +132,13 @@ def test_vendor_scorecard_agrees_with_its_parts(spark, sf001):
     assert [r.rank for r in ranks] == list(range(1, len(card) + 1))
     assert all(x.risk_score >= y.risk_score for x, y in zip(ranks, ranks[1:]))
     assert all(0.0 <= r.risk_score <= 1.0 for r in ranks)
+
+
+def test_running_sums_do_not_depend_on_the_buckets(spark):
+    rows = spark.createDataFrame([(g, v, v % 5 + 1) for g in (1, 2) for v in range(0, 900 * g, 3)], "g int, v int, w int")
+    whole = cumulative_weights(rows, ["g"], "v", ["w"])
+    assert sorted(cumulative_weights(rows, ["g"], "v", ["w"], bucket_rows=40).collect()) == sorted(whole.collect())
+
+
+def test_buckets_grow_with_the_rows():
+    assert [bucket_count(n) for n in (0, 10 ** 6, 10 ** 8, 10 ** 9)] == [1, 1, 100, 1000]
