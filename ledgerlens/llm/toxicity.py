@@ -31,6 +31,9 @@ SHARD_ROWS = 8_192
 #: Features are hashed to this many bits.
 FEATURE_BITS = 30
 
+#: Features are counted by this many of their bits before rare ones are left out.
+COUNTED_BITS = 23
+
 #: Letters in a word beginning.
 BEGINNING = 6
 
@@ -80,11 +83,28 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, size: int, how: Learning) -
     return weights(np.arange(size + 1))
 
 
+def _frequent(texts: list[str], least: int) -> list[np.ndarray]:
+    """Distinct features of each text, without most of those in fewer than ``least`` texts.
+
+    Texts are counted by the low bits of their features. Features that share these
+    bits are counted together, so no frequent one is lost, and the many rare ones
+    never lie in memory side by side.
+    """
+    hashes, low = WordHashes(), (1 << COUNTED_BITS) - 1
+    counts = np.zeros(low + 1, np.uint32)
+    rows = []
+    for text in texts:
+        rows.append(np.unique(features(text, hashes)).astype(np.int32))
+        counts[rows[-1] & low] += 1
+    for i, row in enumerate(rows):
+        rows[i] = row[counts[row & low] >= least]
+    return rows
+
+
 def _learn(how: Learning):
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")
-        hashes = WordHashes()
-        rows = [np.unique(features(t, hashes)) for t in frame["text"]]
+        rows = _frequent(list(frame.pop("text")), how.least_documents)
         known, documents = np.unique(np.concatenate(rows), return_counts=True)
         known = known[documents >= how.least_documents]
         placed = []
