@@ -9,7 +9,7 @@ records are equal strings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import write_intermediate
@@ -27,6 +27,11 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def _value(text: Column) -> Column:
+    """The value of JSON text, or the text itself when it can't be read."""
+    return F.coalesce(F.try_parse_json(text), text.cast("variant"))
+
+
 def argument_problems(arguments: Column, parameters: Column) -> Column:
     """What is wrong with a call's arguments, sorted; empty when nothing is.
 
@@ -56,72 +61,116 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
                                               named("wrong type: ", wrong)))))
 
 
-def dependency_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level``: the longest chain of calls that a call waits for.
+def dependency_levels(waits: DataFrame) -> DataFrame:
+    """``conv_id, call, level``: the longest chain of calls that a call waits for.
 
-    ``calls`` has ``conv_id, call_id, needs``, an array of identifiers. Needs
-    that name no call of the conversation don't count. Calls in a circle, and calls
-    that wait for one, have no level.
+    Each row of ``waits`` has ``conv_id, call, need``: a call, and one whose result
+    it uses. Every call named there gets a row. Calls in a circle, and calls that
+    wait for one, have a null level.
     """
-    key = ["conv_id", "call_id"]
-    waits = calls.select(*key, F.explode(F.array_distinct("needs")).alias("need")).join(
-        calls.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"])
-    waits, _ = write_intermediate(waits, "call_needs")
-    open_calls = waits.select(*key).distinct()
-    done, _ = write_intermediate(calls.select(*key).join(open_calls, key, "left_anti")
-                                      .withColumn("level", F.lit(0)), "call_levels")
+    key = ["conv_id", "call"]
+    waits, _ = write_intermediate(waits.distinct(), "call_needs")
+    waiting, needed = waits.select(*key).distinct(), waits.select("conv_id", F.col("need").alias("call"))
+    done, _ = write_intermediate(needed.distinct().join(waiting, key, "left_anti")
+                                       .withColumn("level", F.lit(0)), "call_levels")
     parts, level = [done], 0
     while True:
         level += 1
-        settled = parts[-1].select("conv_id", F.col("call_id").alias("need"))
+        settled = parts[-1].select("conv_id", F.col("call").alias("need"))
         touched = waits.join(settled, ["conv_id", "need"], "left_semi").select(*key).distinct()
         known = parts[0]
         for part in parts[1:]:
             known = known.union(part)
         blocked = waits.join(touched, key, "left_semi").join(
-            known.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_anti")
+            known.select("conv_id", F.col("call").alias("need")), ["conv_id", "need"], "left_anti")
         ready = touched.join(blocked.select(*key).distinct(), key, "left_anti")
         part, _ = write_intermediate(ready.withColumn("level", F.lit(level)), "call_levels")
         if part.isEmpty():
-            return known
+            return known.union(waiting.join(known, key, "left_anti").withColumn("level", F.lit(None).cast("int")))
         parts.append(part)
 
 
-def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each tool call, with its result, order, problems and JSON record.
+def _calls(messages: DataFrame) -> DataFrame:
+    """Every call as a row; ``call`` tells the calls of a conversation apart, except for equal copies."""
+    calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("position", "made")).select(
+        "conv_id", "turn", "position", F.col("made.id").alias("call_id"), "made.name", "made.arguments")
+    own = F.to_json(F.struct("turn", "position", "call_id", "name", F.xxhash64("arguments").alias("arguments")))
+    return calls.withColumn("call", F.xxhash64(own))
 
-    ``messages`` has ``conv_id, turn, text, tool_calls, tool_call_id``. The calls
-    are an array of ``struct<id, name, arguments>``, and a message with a
-    ``tool_call_id`` is the result of that call. ``tools`` has ``name, parameter,
-    type, required``. Within a conversation, ``level, turn, position`` is the order:
-    every call comes after those whose results it uses; ``level`` is null for
-    calls in a circle. An identifier used again counts for its first call, and of
-    several results the first one after the call is its own. Calls without an
-    identifier are kept, without a result. Results without a call are left out.
-    """
-    listed = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("position", "call"))
-    calls = listed.select("conv_id", F.col("call.id").alias("call_id"), F.struct(
-        "turn", "position", "call.name", "call.arguments").alias("made"))
-    named = calls.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min("made").alias("made"))
-    results = messages.where("tool_call_id is not null").select(
-        "conv_id", F.col("tool_call_id").alias("call_id"), F.struct("turn", "text").alias("result"))
-    linked = (named.join(results, ["conv_id", "call_id"], "left")
-                   .groupBy("conv_id", "call_id").agg(F.first("made").alias("made"), F.min(
-                       F.when(F.col("result.turn") > F.col("made.turn"), F.col("result"))).alias("result")))
-    needs = F.regexp_extract_all("made.arguments", F.lit(REFERENCE), F.lit(1))
-    levels = dependency_levels(linked.select("conv_id", "call_id", F.coalesce(
-        needs, F.array().cast("array<string>")).alias("needs")))
-    linked = linked.join(levels, ["conv_id", "call_id"], "left").unionByName(
-        calls.where("call_id is null").withColumn("level", F.lit(0)), allowMissingColumns=True)
 
+def _waits(calls: DataFrame) -> DataFrame:
+    """``conv_id, call, need`` for each reference of a call to the result of another.
+
+    A reference means the latest call with its identifier up to the turn it is made
+    in, or else the first one after. A call that names its own identifier means an
+    earlier call, if there is one.
+    """
+    calls = calls.where("conv_id is not null")
+    none = F.lit(None).cast("long")
+    asked = calls.select("conv_id", "turn", "call_id", "call", F.explode(F.array_distinct(
+        F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("id"))
+    events = calls.where("call_id is not null").select(
+        "conv_id", F.col("call_id").alias("id"), "turn", F.lit(1).alias("step"), "position", "call",
+        none.alias("asks")).union(asked.select(
+            "conv_id", "id", "turn", F.when(F.col("id") == F.col("call_id"), 0).otherwise(2),
+            F.lit(None).cast("int"), none, "call"))
+    order = Window.partitionBy("conv_id", "id").orderBy(F.col("turn").asc_nulls_last(), "step", "position", "call")
+    before = F.last("call", True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.first("call", True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return events.select("conv_id", F.col("asks").alias("call"), F.coalesce(before, first).alias("need")).where(
+        "call is not null and need is not null")
+
+
+def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls with the text of their first result, and results with the place of their call.
+
+    A result belongs to the latest call with its identifier in an earlier turn. Rows
+    without a turn come last. Rows without a conversation or an identifier have no partner.
+    """
+    rows = calls.withColumn("is_call", F.lit(True)).unionByName(
+        results.withColumn("is_call", F.lit(False)), allowMissingColumns=True)
+    alone = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(),
+                   F.xxhash64("is_call", "turn", "position", "arguments", "text"))
+    order = Window.partitionBy("conv_id", "call_id", alone).orderBy(
+        F.col("turn").asc_nulls_last(), "is_call", "position", "name", "arguments", "text")
+    after = F.lead(F.struct("is_call", "text")).over(order)
+    made = F.last(F.when(F.col("is_call"), F.struct("turn", "position")), True).over(
+        order.rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("after", after).withColumn("result_of", F.when(~F.col("is_call"), made))
+                .withColumn("result", F.when(F.col("is_call") & ~F.col("after.is_call"), F.col("after.text")))
+                .drop("after"))
+
+
+def _call_records(calls: DataFrame, waits: DataFrame, tools: DataFrame) -> DataFrame:
+    """Adds order, problems and JSON records to calls that are linked to their results."""
+    levels = dependency_levels(waits).withColumn("waits", F.lit(True))
     schemas = tools.where("name is not null and parameter is not null").groupBy("name", "parameter").agg(
         F.min(F.struct("type", "required")).alias("rule")).groupBy("name").agg(
         F.map_from_entries(F.collect_list(F.struct("parameter", "rule"))).alias("parameters"))
-    rows = linked.select("conv_id", "call_id", "level", "made.*", F.col("result.text").alias("result"))
-    rows = rows.join(schemas, "name", "left").withColumn(
+    rows = calls.join(levels, ["conv_id", "call"], "left").join(F.broadcast(schemas), "name", "left").withColumn(
+        "level", F.when(F.col("waits"), F.col("level")).otherwise(0)).withColumn(
         "problems", argument_problems(F.col("arguments"), F.col("parameters")))
-    record = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"),
+    record = F.to_json(F.struct(_value(F.col("arguments")).alias("arguments"), F.col("call_id").alias("id"),
                                 "name", F.coalesce(F.try_parse_json("result"), F.to_variant_object(
                                     F.struct(F.col("result").alias("text")))).alias("result")))
     return rows.select("conv_id", "level", "turn", "position", "call_id", "name",
                        (F.size("problems") == 0).alias("valid"), "problems", record.alias("record"))
+
+
+def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """One row for each tool call, with its result, order, problems and JSON record.
+
+    ``messages`` has ``conv_id, turn, text, tool_calls, tool_call_id``. The calls
+    are an array of ``struct<id, name, arguments>``, and a message with a
+    ``tool_call_id`` is the result of that call. ``tools`` has ``name, parameter,
+    type, required``. Within a conversation, ``level, turn, position`` is the order:
+    every call comes after those whose results it uses; ``level`` is null for
+    calls in a circle. Identifiers may be used again: a result belongs to the
+    latest call before it, and of several results the first one is in the record.
+    Calls without an identifier are kept, without a result. Results without a call
+    are left out.
+    """
+    calls = _calls(messages)
+    results = messages.where("tool_call_id is not null").select(
+        "conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text")
+    return _call_records(_linked(calls, results).where("is_call"), _waits(calls), tools)

@@ -83,8 +83,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     kind = "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
     tools = spark.createDataFrame([("find", "q", "string", True), ("find", "n", "integer", False),
                                    ("sum", "of", "number", True)], "name string, parameter string, type string, required boolean")
-    rows = {r.call_id: r for r in linked_tool_calls(spark.createDataFrame(messages, kind), tools).collect()}
-    assert len(rows) == 7
+    found = linked_tool_calls(spark.createDataFrame(messages, kind), tools).orderBy("turn", "position").collect()
+    assert [r.call_id for r in found] == ["b", "a", "c", "d", "a", None, "e", "f"]
+    assert json.loads(found[4].record)["arguments"] == {"q": "again"}
+    rows = {r.call_id: r for r in reversed(found)}
     assert {k: r.level for k, r in rows.items()} == {"a": 0, "b": 1, "c": None, "d": None, "e": 0, "f": 0, None: 0}
     assert rows["a"].valid and rows["b"].valid
     assert rows["e"].problems == ["missing: q", "unknown: x", "wrong type: n"]
@@ -92,3 +94,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows["a"].record == '{"arguments":{"n":2,"q":"é"},"id":"a","name":"find","result":{"a":[2],"z":1}}'
     assert json.loads(rows["b"].record)["result"] == {"text": "plain"}
     assert linked_tool_calls(spark.createDataFrame([], kind), tools).collect() == []
+
+
+def test_identifiers_used_again_keep_every_call(spark):
+    # A made-up chat that numbers its calls anew in each turn, with one turn stored twice.
+    use = '{"of": {"result_of": "1"}}'
+    messages = [(1, 0, None, [("1", "find", '{"q": "x"}'), ("2", "sum", use)], None), (1, 1, "one", None, "1"),
+                (1, 2, None, [("1", "sum", use), ("2", "sum", use)], None), (1, 3, "two", None, "1"),
+                (1, 4, None, [("1", "find", '{"q": "y"}')], None), (1, 4, None, [("1", "find", '{"q": "y"}')], None),
+                (1, 5, "three", None, "1"), (None, 0, None, [("1", "find", '{"q": "z"}')], None), (None, 1, "no", None, "1")]
+    kind = "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    tools = spark.createDataFrame([("find", "q", "string", True)], "name string, parameter string, type string, required boolean")
+    rows = linked_tool_calls(spark.createDataFrame(messages, kind), tools).collect()
+    got = sorted((r.conv_id or 0, r.turn, r.position, r.level, json.loads(r.record)["result"].get("text") or "") for r in rows)
+    assert got == [(0, 0, 0, 0, ""), (1, 0, 0, 0, "one"), (1, 0, 1, 1, ""), (1, 2, 0, 1, "two"), (1, 2, 1, 2, ""),
+                   (1, 4, 0, 0, ""), (1, 4, 0, 0, "three")]
