@@ -1,4 +1,4 @@
-"""Tool calls of chats, linked to their results and written as canonical JSON.
+"""Messages and tool calls of chats, linked to their results and written as canonical JSON.
 
 A call and its result carry the same identifier, on which they are joined. An
 argument ``{"result_of": "<identifier>"}`` hands one call the result of another,
@@ -141,36 +141,56 @@ def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
                 .drop("after"))
 
 
-def _call_records(calls: DataFrame, waits: DataFrame, tools: DataFrame) -> DataFrame:
-    """Adds order, problems and JSON records to calls that are linked to their results."""
-    levels = dependency_levels(waits).withColumn("waits", F.lit(True))
+def _message_record(tool_call_id: Column) -> Column:
+    """Canonical JSON of a message with its role, text and calls; what it lacks is left out."""
+    calls = F.transform("tool_calls", lambda c: F.struct(
+        _value(c["arguments"]).alias("arguments"), c["id"].alias("id"), c["name"].alias("name")))
+    return F.to_json(F.struct(F.col("text").alias("content"), "role", tool_call_id.alias("tool_call_id"),
+                              calls.alias("tool_calls")))
+
+
+def formatted_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """One row for each message and one for each tool call, with its canonical JSON.
+
+    ``messages`` has ``conv_id, turn, role, text, tool_calls, tool_call_id``. The calls
+    are an array of ``struct<id, name, arguments>``, and a message with a
+    ``tool_call_id`` is the result of that call. ``tools`` has ``name, parameter,
+    type, required``.
+
+    Sorted by ``conv_id, turn, position``, each message is followed by its calls;
+    messages have no position. The record of a call holds its result, and
+    ``result_of`` is the turn and position of the call that a message answers.
+    Sorted by ``level, turn, position``, every call of a conversation comes after
+    those whose results it uses; ``level`` is null for calls in a circle.
+
+    Identifiers may be used again: a result belongs to the latest call before it,
+    and of several results the first one is in the call's record. Calls without an
+    identifier have no result.
+    """
+    calls = _calls(messages)
+    answers = messages.where("tool_call_id is not null").withColumnRenamed("tool_call_id", "call_id")
+    levels = dependency_levels(_waits(calls)).withColumn("waits", F.lit(True))
     schemas = tools.where("name is not null and parameter is not null").groupBy("name", "parameter").agg(
         F.min(F.struct("type", "required")).alias("rule")).groupBy("name").agg(
         F.map_from_entries(F.collect_list(F.struct("parameter", "rule"))).alias("parameters"))
-    rows = calls.join(levels, ["conv_id", "call"], "left").join(F.broadcast(schemas), "name", "left").withColumn(
-        "level", F.when(F.col("waits"), F.col("level")).otherwise(0)).withColumn(
-        "problems", argument_problems(F.col("arguments"), F.col("parameters")))
+    rows = _linked(calls, answers).join(levels, ["conv_id", "call"], "left").join(
+        F.broadcast(schemas), "name", "left").withColumn("problems", F.when(
+            F.col("is_call"), argument_problems(F.col("arguments"), F.col("parameters"))))
     record = F.to_json(F.struct(_value(F.col("arguments")).alias("arguments"), F.col("call_id").alias("id"),
                                 "name", F.coalesce(F.try_parse_json("result"), F.to_variant_object(
                                     F.struct(F.col("result").alias("text")))).alias("result")))
-    return rows.select("conv_id", "level", "turn", "position", "call_id", "name",
-                       (F.size("problems") == 0).alias("valid"), "problems", record.alias("record"))
+    linked = rows.select(
+        "conv_id", "turn", "position", "role", "call_id", "name", "result_of",
+        F.when(F.col("waits"), F.col("level")).when(F.col("is_call"), 0).alias("level"),
+        F.when(F.col("is_call"), F.size("problems") == 0).alias("valid"), "problems",
+        F.when(F.col("is_call"), record).otherwise(_message_record(F.col("call_id"))).alias("record"))
+    others = messages.where("tool_call_id is null").select(
+        "conv_id", "turn", "role", _message_record(F.col("tool_call_id")).alias("record"))
+    return linked.unionByName(others, allowMissingColumns=True)
 
 
 def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each tool call, with its result, order, problems and JSON record.
-
-    ``messages`` has ``conv_id, turn, text, tool_calls, tool_call_id``. The calls
-    are an array of ``struct<id, name, arguments>``, and a message with a
-    ``tool_call_id`` is the result of that call. ``tools`` has ``name, parameter,
-    type, required``. Within a conversation, ``level, turn, position`` is the order:
-    every call comes after those whose results it uses; ``level`` is null for
-    calls in a circle. Identifiers may be used again: a result belongs to the
-    latest call before it, and of several results the first one is in the record.
-    Calls without an identifier are kept, without a result. Results without a call
-    are left out.
-    """
-    calls = _calls(messages)
-    results = messages.where("tool_call_id is not null").select(
-        "conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text")
-    return _call_records(_linked(calls, results).where("is_call"), _waits(calls), tools)
+    """Only the calls of ``formatted_chats``; messages need no ``role``, and results without a call are left out."""
+    return formatted_chats(messages.withColumn("role", F.lit(None).cast("string")), tools).where(
+        "position is not null").select("conv_id", "level", "turn", "position", "call_id", "name",
+                                       "valid", "problems", "record")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import vectors
-from ledgerlens.llm.chat import linked_tool_calls
+from ledgerlens.llm.chat import formatted_chats, linked_tool_calls
 from ledgerlens.llm.search import top_inner_products
 from ledgerlens.llm.urls import filter_captures
 
@@ -109,3 +109,20 @@ def test_identifiers_used_again_keep_every_call(spark):
     got = sorted((r.conv_id or 0, r.turn, r.position, r.level, json.loads(r.record)["result"].get("text") or "") for r in rows)
     assert got == [(0, 0, 0, 0, ""), (1, 0, 0, 0, "one"), (1, 0, 1, 1, ""), (1, 2, 0, 1, "two"), (1, 2, 1, 2, ""),
                    (1, 4, 0, 0, ""), (1, 4, 0, 0, "three")]
+
+
+def test_chats_are_written_in_order_with_calls_and_results_in_place(spark):
+    # A made-up chat with a turn that has no role.
+    messages = [(1, 0, "user", "find é", None, None), (1, 1, "assistant", None, [("1", "find", '{"q": "é"}')], None),
+                (1, 2, "tool", '{"n": 1}', None, "1"), (1, 3, None, '"quoted"', None, None), (1, 4, "tool", "more", None, "1")]
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    tools = spark.createDataFrame([("find", "q", "string", True)], "name string, parameter string, type string, required boolean")
+    rows = formatted_chats(spark.createDataFrame(messages, kind), tools).orderBy("conv_id", "turn", "position").collect()
+    assert [r.record for r in rows] == [
+        '{"content":"find é","role":"user"}',
+        '{"role":"assistant","tool_calls":[{"arguments":{"q":"é"},"id":"1","name":"find"}]}',
+        '{"arguments":{"q":"é"},"id":"1","name":"find","result":{"n":1}}',
+        r'{"content":"{\"n\": 1}","role":"tool","tool_call_id":"1"}',
+        r'{"content":"\"quoted\""}', '{"content":"more","role":"tool","tool_call_id":"1"}']
+    assert [r.result_of for r in rows] == [None, None, None, (1, 0), None, (1, 0)]
+    assert [r.valid for r in rows] == [None, None, True, None, None, None]
