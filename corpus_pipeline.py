@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, quality, toxicity
-from ledgerlens.llm.jaccard import similar_documents
+from ledgerlens.llm.jaccard import without_near_copies
 from ledgerlens.llm.labelled import labelled_sample
-from ledgerlens.llm.mixing import mixed_documents, taken_texts
+from ledgerlens.llm.mixing import mixed_texts
 from ledgerlens.session import write_intermediate
 from ledgerlens.sources.tables import read_table
 
@@ -37,13 +37,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each group that shares four fifths of its five-word shingles."""
-    first = similar_documents(docs, n=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return without_near_copies(docs, n=5, percent=80)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats and cuts documents until sources have the weights 1, 2 and 3 in turn."""
-    return taken_texts(docs, mixed_documents(docs, [1, 2, 3]))
+    return mixed_texts(docs, [1, 2, 3])
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

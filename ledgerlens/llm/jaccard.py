@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import MIX_A, MIX_B, WordHashes, mix, shingle_set
-from ledgerlens.session import write_intermediate
+from ledgerlens.session import write_intermediate, write_keyed
 
 MAX_PARTS = 64
 LEAST_SIGNATURES = 48
@@ -257,10 +257,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Documents link when the Jaccard similarity of their ``n``-word shingles is
     at least ``percent`` hundredths; ``component_id`` is the smallest id that
     links reach. Documents without words, or whose text is null, have no
-    shingles and stay alone. Ids must be unique and not null; columns other than
-    the two named are ignored.
+    shingles and stay alone. Ids may repeat or be null: each row counts for itself,
+    and ``component_id`` is null when no row of the component has an id. Columns
+    other than the two named are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = write_keyed(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")),
+                       "texts", "id")
+    return _components(rows, n, percent).select(F.col("doc").alias(id_col), "n_shingles", "component_id")
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component of ``similar_documents``: the one with the smallest id.
+
+    Rows without an id come after those with one. Of rows with the same id, one is kept.
+    """
+    rows = write_keyed(docs, "documents", "_row")
+    texts = rows.select(F.col("_row").alias("id"), F.col(id_col).cast("long").alias("doc"),
+                        F.col(text_col).alias("text"))
+    first = _components(texts, n, percent).where("id = first").select(F.col("id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+
+
+def _components(rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """``id, doc, n_shingles, first, component_id`` of ``id, doc, text`` rows.
+
+    ``id`` is the key of a row and ``doc`` the document's own id. ``first`` is the key
+    of the component's row with the smallest ``doc``, which is its ``component_id``.
+    """
+    texts, names = rows.select("id", "text"), rows.select("id", "doc")
     signed, _ = write_intermediate(signed_documents(texts, n, percent), "signatures")
     sized = signed.select("id", "n_shingles", "digest", "check")
     clusters = connected_components(candidate_links(signed)).toDF("id", "cluster")
@@ -275,10 +300,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       .select("cluster", F.ceil(F.col("volume") / BLOCK_SHINGLES).alias("blocks")))
     links = _links(texts, distinct.join(volume, "cluster"), n, percent)
     copies = members.where("id != first").select("id", "first")
-    linked = connected_components(links.union(copies)).toDF("id", "component_id")
-    return (sized.join(linked, "id", "left")
-                 .select(F.col("id").alias(id_col), "n_shingles",
-                         F.coalesce("component_id", "id").alias("component_id")))
+    linked = connected_components(links.union(copies)).toDF("id", "component")
+    least = linked.join(names, "id").groupBy("component").agg(
+        F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("least"))
+    linked = linked.join(least, "component").select("id", "least")
+    return (sized.join(names, "id").join(linked, "id", "left")
+                 .select("id", "doc", "n_shingles", F.coalesce("least.id", "id").alias("first"),
+                         F.when(F.col("least").isNull(), F.col("doc")).otherwise(F.col("least.doc"))
+                          .alias("component_id")))
 
 
 def _links(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import global_positions
-from ledgerlens.session import write_intermediate
+from ledgerlens.session import write_intermediate, write_keyed
 
 #: Words in a block. A source lands within half a block for each of its shards.
 BLOCK_WORDS = 16
@@ -61,7 +61,10 @@ def source_targets(sources: DataFrame, most_repeats: int = 3) -> DataFrame:
 
 def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int = BLOCK_WORDS,
                 most_repeats: int = 3) -> DataFrame:
-    """``id, size, source, source_size, target, start, taken`` for ``(id, source, size)`` rows.
+    """``row, id, size, source, source_size, target, start, taken`` for ``(row, id, source, size, print)`` rows.
+
+    ``row`` is a key that no two rows share. ``print`` is a hash of the text, which
+    places rows without an id and orders those that share one.
 
     ``targets`` holds ``source, source_size, documents, target`` for every source,
     null included. ``taken`` counts the words that the mix takes of a document,
@@ -69,13 +72,14 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int
     taken when the rest of it is not taken as often.
     """
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "id", "size", sized["source"], "source_size", "documents", "target")
-    shard = F.pmod(F.xxhash64("id", F.lit(seed)), F.ceil(F.col("documents") / SHARD_DOCUMENTS))
+        "row", "id", "size", "print", sized["source"], "source_size", "documents", "target")
+    nameless = F.when(F.col("id").isNull(), F.col("print"))
+    shard = F.pmod(F.xxhash64("id", nameless, F.lit(seed)), F.ceil(F.col("documents") / SHARD_DOCUMENTS))
     ring = Window.partitionBy("source", "shard")
     rows = (rows.withColumn("shard", shard)
                 .withColumn("ring", F.sum("size").over(ring))
                 .withColumn("end", F.sum("size").over(
-                    ring.orderBy(F.xxhash64("id", F.lit(seed + 1)), "id")
+                    ring.orderBy(F.xxhash64("id", nameless, F.lit(seed + 1)), "id", "print", "row")
                         .rowsBetween(Window.unboundedPreceding, 0))))
     share = F.col("target") * F.col("ring") / F.col("source_size")
     blocks = F.least(F.round(share / block), F.floor(F.col("ring") * most_repeats / block))
@@ -93,7 +97,7 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int
     stop = F.col("from") + F.col("rest")
     late, wrapped = overlap(F.col("from"), stop), overlap(F.lit(0), stop - F.col("ring"))
     return rows.select(
-        "id", "size", "source", "source_size", "target",
+        "row", "id", "size", "source", "source_size", "target",
         F.when(late > 0, F.greatest(F.lit(0), F.col("from") - F.col("begin")))
          .otherwise(0).cast("long").alias("start"),
         (F.col("passes") * F.col("size") + late + wrapped).cast("long").alias("taken"))
@@ -101,14 +105,20 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int
 
 def mixed_documents(docs: DataFrame, weights: list[int], id_col: str = "doc_id",
                     text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Mixes all documents; see ``mix_sources`` for the columns.
+    """Mixes all documents; see ``mix_sources`` for the columns, of which ``row`` is left out.
 
     Sources in code point order, null last, get ``weights`` in turn, over and
-    over. A null text has no words. Ids must be unique and not null.
+    over. A null text has no words. Ids may repeat or be null; each row counts for itself.
     """
-    sized, _ = write_intermediate(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        word_count(F.col(text_col)).alias("size")), "sizes")
+    return _mixed(write_keyed(_sized(docs, id_col, text_col, source_col), "sizes", "row"), weights).drop("row")
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, *others: Column) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("print"), *others)
+
+
+def _mixed(sized: DataFrame, weights: list[int]) -> DataFrame:
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count(F.lit(1)).alias("documents"))
     placed = global_positions(totals, [F.col("source").asc_nulls_last()], name="place")
@@ -118,16 +128,18 @@ def mixed_documents(docs: DataFrame, weights: list[int], id_col: str = "doc_id",
     return mix_sources(sized, targets)
 
 
-def taken_texts(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """The documents of a mix, each as often as it is taken, with their own columns.
+def mixed_texts(docs: DataFrame, weights: list[int], id_col: str = "doc_id",
+                text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents of ``mixed_documents``, each as often as it is taken, with their own columns.
 
     A document taken two and a half times comes twice whole and once as the part
     taken, cut between words. Documents of which nothing is taken are left out.
     """
-    part = F.expr("taken % size")
+    rows = write_keyed(docs, "documents", "_mix_row")
+    sized, _ = write_intermediate(_sized(rows, id_col, text_col, source_col, F.col("_mix_row").alias("row")), "sizes")
+    mixed, part = _mixed(sized, weights), F.expr("taken % size")
     plan = mixed.where("taken > 0").select(
-        F.col("id").alias("_mix_id"), F.col("start").alias("_mix_start"), part.alias("_mix_part"),
+        F.col("row").alias("_mix_row"), F.col("start").alias("_mix_start"), part.alias("_mix_part"),
         F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")).alias("_mix_copy"),
         F.floor(F.col("taken") / F.col("size")).alias("_mix_whole"))
     words = F.regexp_extract_all(text_col, F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
@@ -135,5 +147,4 @@ def taken_texts(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id",
     head = F.greatest(F.lit(0), start + part - F.size(words))  # reading ended in the document it began in
     cut = F.array_join(F.concat(F.slice(words, F.lit(1), head), F.slice(words, start + 1, part)), "")
     text = F.when(F.col("_mix_copy") > F.col("_mix_whole"), cut).otherwise(F.col(text_col))
-    joined = docs.join(plan, docs[id_col] == plan["_mix_id"])
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    return rows.join(plan, "_mix_row").select(*[text.alias(c) if c == text_col else c for c in docs.columns])

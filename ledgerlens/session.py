@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every ledgerlens job relies on. Adaptive execution re-plans joins
 #: from runtime sizes (a small side becomes a broadcast only once its real size
@@ -77,6 +78,14 @@ def write_intermediate(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def write_keyed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Write ``df`` like ``write_intermediate``, with a column ``key`` that no two rows share.
+
+    The keys are written, so every later read finds the same ones. They are longs.
+    """
+    return write_intermediate(df.withColumn(key, F.monotonically_increasing_id()), name)[0]
+
+
 def remove_intermediates(*paths: str) -> None:
     """Remove intermediate folders of this process: those given, or else all."""
     for path in paths or list(_intermediate):

@@ -10,9 +10,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, quality, toxicity
-from ledgerlens.llm.jaccard import linked_sets, similar_documents
+from ledgerlens.llm.jaccard import linked_sets, similar_documents, without_near_copies
 from ledgerlens.llm.labelled import labelled_sample
-from ledgerlens.llm.mixing import mixed_documents, taken_texts
+from ledgerlens.llm.mixing import mixed_documents, mixed_texts
 from ledgerlens.llm.sharding import shard_records
 
 #: Made-up texts: null, empty, white space, long, other scripts, signs and repeats.
@@ -104,7 +104,7 @@ def test_mix_reaches_targets_and_repeats(spark, odd_docs):
         taken[r.source] += r.taken
     for source, (target, size) in targets.items():
         assert target <= 3 * size + 1e-6 and abs(taken[source] - target) <= 16
-    written = taken_texts(docs, mixed)
+    written = mixed_texts(docs, [1, 2, 3])
     assert written.columns == docs.columns
     lengths = Counter()
     for r in written.collect():
@@ -114,6 +114,25 @@ def test_mix_reaches_targets_and_repeats(spark, odd_docs):
     assert mixed_documents(docs.limit(0), [1, 2, 3]).collect() == []
 
 
+def test_null_and_repeated_ids_count_row_by_row(spark):
+    # Made-up documents: ids are missing, shared by different texts, or stored twice.
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(None, text(1), "a"), (None, text(2), "a"), (7, text(1), "a"), (5, text(3), "b"), (5, text(3), "b"),
+            (5, text(4), "b"), (None, text(5), "b"), (None, text(5), "b"), (9, text(6), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = Counter((r.doc_id, r.component_id) for r in similar_documents(docs).collect())
+    assert found == {(None, 7): 1, (None, None): 3, (7, 7): 1, (5, 5): 3, (9, 9): 1}
+    kept = Counter((r.doc_id, r.text) for r in without_near_copies(docs).collect())
+    assert kept == Counter([(7, text(1)), (None, text(2)), (5, text(3)), (5, text(4)), (None, text(5)), (9, text(6))])
+    mixed, lengths = mixed_documents(docs, [1, 2, 3]).collect(), Counter()
+    for r in mixed_texts(docs, [1, 2, 3]).collect():
+        lengths[r.doc_id, r.source] += len(r.text.split())
+    planned = Counter()
+    for r in mixed:
+        planned[r.id, r.source] += r.taken
+    assert len(mixed) == len(rows) and lengths == +planned and lengths[None, "b"] > 0
+
+
 def test_shards_are_even_gapless_and_split_hot_texts(spark, odd_docs):
     draw = random.Random(2)
     texts = ["hot " * 20 if i % 3 == 0 else "t" * draw.randrange(200) + str(i // 4) for i in range(6000)]
