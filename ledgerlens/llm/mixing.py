@@ -6,7 +6,8 @@ equal length go to the shards by the Sainte-Lague rule: a shard with target t ha
 the quotients t/1, t/3, t/5 and so on, and the highest quotients win a block
 each. Blocks are handed out down to the quotient of half a block, which gives a
 shard ``round(t / block)`` of them: the same quotas as picking the highest
-quotients one by one, without ranking all shards in one place.
+quotients one by one, without ranking all shards in one place. A shard whose
+target is less than one block gets blocks of one word, so small sources stay in the mix.
 
 A shard's documents form a ring in seeded random order. Its blocks are read off
 that ring from a seeded starting point, round and round, so each document is
@@ -82,8 +83,9 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int
                     ring.orderBy(F.xxhash64("id", nameless, F.lit(seed + 1)), "id", "print", "row")
                         .rowsBetween(Window.unboundedPreceding, 0))))
     share = F.col("target") * F.col("ring") / F.col("source_size")
-    blocks = F.least(F.round(share / block), F.floor(F.col("ring") * most_repeats / block))
-    words = F.when(F.col("ring") > 0, blocks * block).otherwise(0).cast("long")
+    length = F.when(share < block, 1).otherwise(block)
+    blocks = F.least(F.round(share / length), F.floor(F.col("ring") * most_repeats / length))
+    words = F.when(F.col("ring") > 0, blocks * length).otherwise(0).cast("long")
     rows = (rows.withColumn("words", words)
                 .withColumn("passes", F.when(F.col("ring") > 0, F.expr("words div ring")).otherwise(0))
                 .withColumn("rest", F.col("words") - F.col("passes") * F.col("ring"))

@@ -114,6 +114,14 @@ def test_mix_reaches_targets_and_repeats(spark, odd_docs):
     assert mixed_documents(docs.limit(0), [1, 2, 3]).collect() == []
 
 
+def test_sources_of_a_few_words_stay_in_the_mix(spark):
+    texts = [("a", "w " * 400)] + [(f"b{n}", "w " * n) for n in range(1, 8)]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    rows = mixed_documents(docs, [1]).collect()
+    assert len(rows) == 8 and all(0 < r.taken <= 3 * r["size"] for r in rows)
+    assert all(abs(r.taken - r.target) <= (0.5 if r.target < 16 else 8) for r in rows if r.source != "a")
+
+
 def test_null_and_repeated_ids_count_row_by_row(spark):
     # Made-up documents: ids are missing, shared by different texts, or stored twice.
     text = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
