@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, quality, toxicity
+from ledgerlens.llm.filters import filter_audit
 from ledgerlens.llm.jaccard import similar_documents
 from ledgerlens.llm.labelled import labelled_sample
+from ledgerlens.llm.languages import fit_languages
 from ledgerlens.llm.mixing import mixed_documents
+from ledgerlens.llm.phrases import collocations
 from ledgerlens.llm.search import top_inner_products
 from ledgerlens.llm.sharding import shard_records
 from ledgerlens.llm.vectors import near_duplicate_vectors, usable
@@ -80,3 +83,21 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "embeddings").where(usable(F.col("embedding"))).select(
         F.col("vec_id").alias("id"), parts.alias("vector"))
     return top_inner_products(rows.where(F.col("id") % 20 == 0), rows)
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    return filter_audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of the documents."""
+    docs = read_table(spark, root, "documents")
+    model = fit_languages(docs.where(_fold(4) != 2), bpe.read_ranks(bpe.default_vocabulary()))
+    found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), model.predict(spark, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, root, "documents"))
