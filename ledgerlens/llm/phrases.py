@@ -65,12 +65,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((own, b"\n".join(texts)) for own, texts in held.items())
 
 
-class _Numbered(dict):
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 def _windows(words: np.ndarray, passes: np.ndarray, span: int, least: int, most: int) -> np.ndarray:
     """The phrases that start at each word: up to ``most`` word numbers, then zeros.
 
@@ -110,8 +104,9 @@ def _count(least: int, most: int, span: int, frequent) -> callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         for lang, text in _blocks(batches):
-            numbers = _Numbered({_END: 0})
             found = text.replace(b"\n", b" " + _END + b" ").split()
+            # Numbered in byte order, so phrases leave sorted and compress well by their common beginnings.
+            numbers = {word: i for i, word in enumerate([_END, *sorted(set(found) - {_END})])}
             words = np.zeros(len(found) + most, np.int32)
             words[:len(found)] = np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
             del found
