@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import in_band
+from ledgerlens.functions.ordering import materialize
 
 
 def limit_bands(limit: float, starts: Sequence[float] = (850, 900, 995, 999)):
@@ -235,3 +237,81 @@ def concentration(df: DataFrame, actor: str, partner: str, by: Sequence[str], am
              .withColumn("concentrated", F.coalesce((F.col("share") == F.col("top_share"))
                                                     & (F.col("share") > flag_share), F.lit(False)))
              .select(*by, actor, partner, "invoices", "amount", "share", "top_share", "concentrated"))
+
+
+def repeats_within(entries: DataFrame, day: str, same: Sequence[str], max_days: int) -> DataFrame:
+    """Pairs of rows equal in ``same`` whose days lie 1 to ``max_days`` apart: ``first``, ``second``, ``days_apart``.
+
+    Days are cut into stretches of ``max_days``. The later row lies in the earlier
+    one's stretch or the next, so an equi-join on stretches finds every pair, and a
+    busy group is spread over as many keys as it has stretches.
+    """
+    stretch = F.floor(F.unix_date(F.col(day)) / max_days)
+    rows = entries.select(*same, F.struct(*entries.columns).alias("second"), stretch.alias("_stretch"))
+    earlier = entries.select(*same, F.struct(*entries.columns).alias("first"),
+                             F.explode(F.array(stretch, stretch + 1)).alias("_stretch"))
+    apart = F.date_diff(f"second.{day}", f"first.{day}")
+    return earlier.join(rows, [*same, "_stretch"]).where(apart.between(1, max_days)).select(
+        "first", "second", apart.alias("days_apart"))
+
+
+def _circles(edges: pd.DataFrame) -> list[set]:
+    """Largest sets of two or more nodes that reach each other along ``a`` to ``b``."""
+    onward, back = {}, {}
+    for a, b in zip(edges["a"], edges["b"], strict=True):
+        onward.setdefault(a, []).append(b)
+        back.setdefault(b, []).append(a)
+
+    def finished(start, steps, seen):
+        """Nodes reached from ``start``, each after all those reached through it."""
+        seen.add(start)
+        path, order = [(start, iter(steps.get(start, ())))], []
+        while path:
+            node, rest = path[-1]
+            after = next((n for n in rest if n not in seen), None)
+            if after is None:
+                order.append(path.pop()[0])
+            else:
+                seen.add(after)
+                path.append((after, iter(steps.get(after, ()))))
+        return order
+
+    seen, order = set(), []
+    for node in sorted(onward):
+        if node not in seen:
+            order += finished(node, onward, seen)
+    seen, found = set(), []
+    for node in reversed(order):
+        if node not in seen:
+            found.append(set(finished(node, back, seen)))
+    return [members for members in found if len(members) > 1]
+
+
+def approval_rings(approvals: DataFrame, by: str, signer: str, approver: str, amount: str,
+                   min_invoices: int, one_in: int) -> DataFrame:
+    """Groups of people who approve one another's invoices in closed circles, per ``by``.
+
+    A step leads from a signer to whoever approved at least ``min_invoices`` and one
+    in ``one_in`` of the signer's invoices. Members of a ring reach each other by
+    such steps. At most ``one_in`` steps lead from each signer, so the graph that one
+    task walks stays far smaller than the invoices behind it.
+    """
+    pairs = approvals.groupBy(by, F.col(signer).alias("a"), F.col(approver).alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(amount).alias("amount"))
+    signed = pairs.groupBy(by, "a").agg(F.sum("n").alias("signed"))
+    steps = pairs.join(signed, [by, "a"]).where((F.col("n") >= min_invoices) & (F.col("n") * one_in >= F.col("signed")))
+
+    def rings(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
+        rows = [(key[0], min(members), member) for members in _circles(edges) for member in members]
+        return pd.DataFrame(rows, columns=[by, "ring", "member"])
+
+    kind = dict(approvals.dtypes)
+    members = materialize(steps.select(by, "a", "b").groupBy(by).applyInPandas(
+        rings, f"{by} {kind[by]}, ring {kind[signer]}, member {kind[signer]}"), "rings")
+    approver_ring = members.select(by, F.col("ring").alias("b_ring"), F.col("member").alias("b"))
+    inside = F.col("ring").eqNullSafe(F.col("b_ring"))
+    totals = (pairs.join(members.withColumnRenamed("member", "a"), [by, "a"]).join(approver_ring, [by, "b"], "left")
+                   .groupBy(by, "ring").agg(F.sum("n").alias("invoices"), F.sum(F.when(inside, F.col("n"))).alias("inside"),
+                                            F.sum(F.when(inside, F.col("amount"))).alias("inside_amount")))
+    names = members.groupBy(by, "ring").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    return totals.join(names, [by, "ring"]).select(by, "members", "invoices", "inside", "inside_amount")

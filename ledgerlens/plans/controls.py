@@ -337,3 +337,44 @@ SELECT year, employee_id, vendor_id, invoices, amount, share,
        coalesce(share = max(share) OVER (PARTITION BY year, employee_id) AND share > 0.5, false) AS concentrated
 FROM s
 """
+
+
+def repeats_within_week(spark: SparkSession, root: str, max_days: int = 7) -> DataFrame:
+    """Pairs of invoices from one vendor for one bus, dated 1 to ``max_days`` days apart."""
+    rows = _ledger(spark, root).select("entry_id", "vendor_id", "bus_id", "entry_date", "amount")
+    pairs = controls.repeats_within(rows, "entry_date", ["vendor_id", "bus_id"], max_days)
+    return pairs.select(
+        F.col("first.entry_id").alias("first_entry_id"), F.col("second.entry_id").alias("second_entry_id"),
+        "first.vendor_id", "first.bus_id", F.col("first.entry_date").alias("first_date"), "days_apart",
+        F.col("first.amount").alias("first_amount"), F.col("second.amount").alias("second_amount"),
+        F.coalesce(F.col("first.amount") == F.col("second.amount"), F.lit(False)).alias("same_amount"))
+
+
+REPEATS_WITHIN_WEEK_SQL = """
+WITH l AS (SELECT DISTINCT entry_id, vendor_id, bus_id, entry_date, amount FROM ledger_entries)
+SELECT a.entry_id AS first_entry_id, b.entry_id AS second_entry_id, a.vendor_id, a.bus_id, a.entry_date AS first_date,
+  (b.entry_date - a.entry_date)::INT AS days_apart, a.amount AS first_amount, b.amount AS second_amount,
+  coalesce(a.amount = b.amount, false) AS same_amount
+FROM l a JOIN l b ON a.vendor_id = b.vendor_id AND a.bus_id = b.bus_id AND b.entry_date - a.entry_date BETWEEN 1 AND 7
+"""
+
+
+def wording_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Payee names and invoice memos that are alike but for one word."""
+    payees = read_table(spark, root, "payees").select(F.lit("payee").alias("source"), F.col("vendor_name").alias("text"))
+    memos = _ledger(spark, root, F.col("memo").isNotNull()).select(F.lit("memo").alias("source"), F.col("memo").alias("text"))
+    return names.wording_patterns(payees.union(memos), "text", "source")
+
+
+WORDING_PATTERNS_SQL = """
+WITH t AS (SELECT 'payee' AS source, vendor_name AS text FROM payees
+  UNION ALL SELECT 'memo', memo FROM (SELECT DISTINCT entry_id, memo FROM ledger_entries)),
+w AS (SELECT source, list_filter(regexp_split_to_array(lower(text), '[ \\t\\r\\n]+'), lambda x: x <> '') AS words
+  FROM t WHERE text IS NOT NULL),
+u AS (SELECT source, words, count(*) AS holders FROM w WHERE len(words) > 1 GROUP BY ALL),
+g AS (SELECT source, words, holders, unnest(range(1, len(words) + 1))::INT AS gap FROM u)
+SELECT source, gap, concat_ws(' ', nullif(array_to_string(words[1:gap - 1], ' '), ''), '*',
+    nullif(array_to_string(words[gap + 1:], ' '), '')) AS pattern,
+  count(*) AS texts, sum(holders)::BIGINT AS holders
+FROM g GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

@@ -236,3 +236,33 @@ def ks_two_sample(spark: SparkSession, root: str) -> DataFrame:
     """Kolmogorov-Smirnov test of bus-year spend, 2019-2021 against other years."""
     units = bus_year_units(spark, root)
     return ops.ks_two_sample(units, "spend", _is_suspect(), ~_is_suspect())
+
+
+def depot_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per depot and day, buses in service beside the invoices and spend for the depot's buses."""
+    first, last = _t(spark, root, "ledger_entries").agg(F.min("entry_date"), F.max("entry_date")).first()
+    fleet = _t(spark, root, "fleet_buses").withColumn("depot", F.lower(F.trim("depot")))
+    billed = _ledger(spark, root).join(fleet.select("bus_id", "depot"), "bus_id").groupBy(
+        F.col("entry_date").alias("day"), "depot").agg(F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("spend"))
+    fleet = fleet if first else fleet.limit(0)
+    service = ops.daily_in_service(fleet, "depot", "first_in_service", "retired_on",
+                                   F.lit(first).cast("date"), F.lit(last).cast("date"))
+    days = service.select("day", "depot", "in_service", F.lit(0).cast("long").alias("invoices"),
+                          F.lit(0).cast("decimal(23,2)").alias("spend")).union(
+        billed.select("day", "depot", F.lit(0), "invoices", "spend"))
+    return days.groupBy("day", "depot").agg(
+        F.sum("in_service").alias("buses_in_service"), F.sum("invoices").alias("invoices"),
+        F.sum("spend").cast("decimal(23,2)").alias("spend")).where("buses_in_service > 0 or invoices > 0")
+
+
+DEPOT_DAILY_ACTIVITY_SQL = """
+WITH l AS (SELECT DISTINCT entry_id, entry_date, bus_id, amount FROM ledger_entries),
+f AS (SELECT bus_id, lower(trim(depot)) AS depot, first_in_service, retired_on FROM fleet_buses),
+d AS (SELECT unnest(range(min(entry_date), max(entry_date) + 1, INTERVAL 1 DAY))::DATE AS day FROM l),
+s AS (SELECT day, depot, count(*) AS n FROM d JOIN f ON first_in_service <= day AND (retired_on IS NULL OR retired_on > day)
+  GROUP BY ALL),
+b AS (SELECT entry_date AS day, depot, count(*) AS invoices, sum(amount) AS spend FROM l JOIN f USING (bus_id) GROUP BY ALL)
+SELECT coalesce(s.day, b.day) AS day, coalesce(s.depot, b.depot) AS depot, coalesce(n, 0)::BIGINT AS buses_in_service,
+  coalesce(invoices, 0)::BIGINT AS invoices, coalesce(spend, 0)::DECIMAL(23,2) AS spend
+FROM s FULL JOIN b ON s.day = b.day AND s.depot IS NOT DISTINCT FROM b.depot
+"""
