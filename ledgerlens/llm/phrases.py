@@ -9,10 +9,10 @@ The merged automaton is a table of ``lang, phrase, n``. The counts of a phrase's
 two parts are looked up by joining both with that table.
 
 A phrase can't occur more often than any phrase inside it. Texts are therefore
-read three times: for words, for pairs of frequent words, and for longer phrases
-made of frequent pairs only. Tasks know what is frequent from a bitmap of fixed
-size. It lets some rare phrases pass, which are left out once their weights are
-summed, but never stops a frequent one.
+read three times: for words, for hashes of pairs of frequent words, and for longer
+phrases made of frequent pairs only. Tasks know what is frequent from a bitmap of
+fixed size. It lets some rare phrases pass, which are left out once their weights
+are summed, but never stops a frequent one.
 
 A null text has no words, and texts without a language count as ``und``.
 """
@@ -40,9 +40,9 @@ _END = b"\xff"
 #: Bytes of text whose phrases make one automaton.
 BLOCK_BYTES = 8 << 20
 
-#: Bits that say which phrases may be frequent, whatever the number of phrases (16 MB).
-FILTER_BITS = 1 << 27
-_MULTIPLIER = 1_000_003
+#: Places of the bitmap of frequent words or pairs, however many there are (16 MB). The
+#: number is prime, so all bits of a hash decide its place.
+FILTER_PLACES = 134_217_689
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -65,20 +65,55 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((own, b"\n".join(texts)) for own, texts in held.items())
 
 
-def _windows(words: np.ndarray, passes: np.ndarray, span: int, least: int, most: int) -> np.ndarray:
-    """The phrases that start at each word: up to ``most`` word numbers, then zeros.
+def _numbered(text: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The different words in byte order, and each word's number. Pieces end with number 0."""
+    found = text.replace(b"\n", b" " + _END + b" ").split() + [_END]
+    names = [_END, *sorted(set(found) - {_END})]
+    numbers = {name: i for i, name in enumerate(names)}
+    return names, np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
 
-    ``passes`` says where a phrase of ``span`` words starts that may be frequent.
-    Longer phrases go on as long as all such phrases in them pass. Starts of fewer
-    than ``least`` words are left out.
+
+def _pair_hashes(names: list[bytes], words: np.ndarray) -> np.ndarray:
+    """A hash of each word and the next one; -1 where a piece ends between or after them."""
+    own = np.fromiter(map(zlib.crc32, names), np.int64, len(names))[words]
+    pairs = np.full(len(words), -1)
+    pairs[:-1] = np.where((words[:-1] > 0) & (words[1:] > 0), (own[:-1] << 31) ^ own[1:], -1)
+    return pairs
+
+
+def _frequent(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether each hash may be frequent. Negative hashes never are."""
+    place = hashes % FILTER_PLACES
+    return (hashes >= 0) & (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _count_pairs(frequent_words):
+    """Counts pairs of frequent words by their hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(frequent_words.value, np.uint8)
+        for _, text in _blocks(batches):
+            names, words = _numbered(text)
+            known = _frequent(np.fromiter(map(zlib.crc32, names), np.int64, len(names)), bitmap)[words]
+            pairs = _pair_hashes(names, words)[:-1][known[:-1] & known[1:]]
+            pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["hash", "n"])
+
+    return count
+
+
+def _windows(words: np.ndarray, passes: np.ndarray, most: int) -> np.ndarray:
+    """The phrases of frequent pairs that start at each word: up to ``most`` word numbers, then zeros.
+
+    ``passes`` says where a pair starts that may be frequent. A phrase goes on as long
+    as all its pairs pass.
     """
-    count = len(words) - most
-    starts = np.flatnonzero(np.logical_and.reduce([passes[i:i + count] for i in range(least - span + 1)]))
-    columns = [words[starts + i] for i in range(least)]
-    goes_on = np.ones(len(starts), bool)
-    for i in range(least, most):
-        goes_on &= passes[starts + i - span + 1]
-        columns.append(np.where(goes_on, words[starts + i], 0))
+    starts = np.flatnonzero(passes)
+    columns, goes_on = [words[starts], words[starts + 1]], np.ones(len(starts), bool)
+    for i in range(2, most):
+        after = np.minimum(starts + i, len(words) - 1)
+        goes_on &= passes[after - 1]
+        columns.append(np.where(goes_on, words[after], 0))
     return np.stack(columns, 1)
 
 
@@ -98,30 +133,19 @@ def automaton(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield windows[through[opened], :depth], np.diff(np.append(opened, len(through)))
 
 
-def _count(least: int, most: int, span: int, frequent) -> callable:
-    """Counts phrases of ``least`` to ``most`` words whose ``span``-word phrases may be frequent."""
+def _count_phrases(least: int, most: int, frequent_pairs=None):
+    """Counts words, or phrases of ``least`` to ``most`` words whose pairs may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         for lang, text in _blocks(batches):
-            found = text.replace(b"\n", b" " + _END + b" ").split()
-            # Numbered in byte order, so phrases leave sorted and compress well by their common beginnings.
-            numbers = {word: i for i, word in enumerate([_END, *sorted(set(found) - {_END})])}
-            words = np.zeros(len(found) + most, np.int32)
-            words[:len(found)] = np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
-            del found
-            passes = words > 0
-            for i in range(1, span):
-                passes[:-i] &= words[i:] > 0
-                passes[-i:] = False
-            if bits is not None:
-                own = np.fromiter(map(zlib.crc32, numbers), np.int64, len(numbers))
-                place = np.zeros(len(words), np.int64)
-                for i in range(span):
-                    place = (place * _MULTIPLIER + own[np.roll(words, -i)]) % FILTER_BITS
-                passes &= (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            names = pa.array(numbers, pa.binary())
-            for states, weights in automaton(_windows(words, passes, span, least, most)):
+            names, words = _numbered(text)
+            if frequent_pairs is None:
+                windows = words[words > 0][:, None]
+            else:
+                bitmap = np.frombuffer(frequent_pairs.value, np.uint8)
+                windows = _windows(words, _frequent(_pair_hashes(names, words), bitmap), most)
+            names = pa.array(names, pa.binary())
+            for states, weights in automaton(windows):
                 if len(states) and states.shape[1] >= least:
                     phrase = pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in states.T), b" ")
                     yield pa.RecordBatch.from_arrays(
@@ -132,14 +156,12 @@ def _count(least: int, most: int, span: int, frequent) -> callable:
     return count
 
 
-def _bitmap(phrases: DataFrame) -> bytes:
-    """One bit for each place that ``phrases`` hash to; at most ``FILTER_BITS`` reach the driver."""
-    place = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"),
-                        lambda at, word: (at * _MULTIPLIER + F.crc32(word.cast("binary"))) % FILTER_BITS)
-    groups = (phrases.select(place.alias("place"))
-                     .groupBy((F.col("place") / 32).cast("int").alias("group"))
-                     .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 32, "<u4")
+def _bitmap(hashes: DataFrame) -> bytes:
+    """One bit for the place of each ``hash``; ``FILTER_PLACES`` bounds what reaches the driver."""
+    place = F.col("hash") % FILTER_PLACES
+    groups = (hashes.select((place / 32).cast("int").alias("group"), (place % 32).cast("int").alias("bit"))
+                    .groupBy("group").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+    bits = np.zeros(FILTER_PLACES // 32 + 1, "<u4")
     bits[groups["group"].to_numpy(int)] = groups["bits"].to_numpy(np.int64)
     return bits.tobytes()
 
@@ -155,24 +177,26 @@ def phrase_counts(docs: DataFrame, least_count: int = 100, most_words: int = 5,
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("binary").alias("text")).where("text is not null")
-    levels, totals, frequent = [], None, None
-    for least, most, span in ((1, 1, 1), (2, 2, 1), (3, most_words, 2)):
-        if least > most:
-            continue
-        counted, folder = write_intermediate(
-            texts.mapInArrow(_count(least, most, span, frequent), "lang string, phrase string, words int, n long"),
-            "phrases")
-        if totals is None:
-            totals, _ = write_intermediate(counted.groupBy("lang").agg(F.sum("n").alias("total")), "words")
-        merged = (counted.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words")
-                         .agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
-        levels.append(write_intermediate(merged, "frequent")[0])
+
+    def merged(least, most, frequent_pairs=None):
+        """The states of all tasks, and the frequent ones of their union."""
+        states, folder = write_intermediate(
+            texts.mapInArrow(_count_phrases(least, most, frequent_pairs),
+                             "lang string, phrase string, words int, n long"), "phrases")
+        union = (states.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words")
+                       .agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+        return states, folder, write_intermediate(union, "frequent")[0]
+
+    states, folder, counts = merged(1, 1)
+    totals, _ = write_intermediate(states.groupBy("lang").agg(F.sum("n").alias("total")), "words")
+    remove_intermediates(folder)
+    if most_words > 1:
+        words = spark.sparkContext.broadcast(_bitmap(counts.select(F.crc32("phrase").alias("hash"))))
+        pairs = texts.mapInArrow(_count_pairs(words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        pairs = spark.sparkContext.broadcast(_bitmap(pairs.where(F.col("n") >= least_count)))
+        _, folder, phrases = merged(2, most_words, pairs)
         remove_intermediates(folder)
-        if most < most_words:
-            frequent = spark.sparkContext.broadcast(_bitmap(levels[-1]))
-    counts = levels[0]
-    for level in levels[1:]:
-        counts = counts.union(level)
+        counts = counts.union(phrases)
     return counts, totals
 
 
