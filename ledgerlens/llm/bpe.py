@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,16 +74,19 @@ def model_from_ranks(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-class Codec:
-    """Encodes and decodes with one model, remembering the ids of pre-tokens."""
+def _pieces(processor: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """The byte string of each id."""
+    return [bytes(ord(c) - FIRST_CHAR for c in processor.id_to_piece(i))
+            for i in range(processor.get_piece_size() - 1)]
+
+
+class Encoder:
+    """Encodes with one model, remembering the ids of pre-tokens."""
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
-        size = self.processor.get_piece_size() - 1
-        self.pieces = [bytes(ord(c) - FIRST_CHAR for c in self.processor.id_to_piece(i))
-                       for i in range(size)]
-        self.whole = {piece: i for i, piece in enumerate(self.pieces)}
+        self.whole = {piece: i for i, piece in enumerate(_pieces(self.processor))}
         self.known: dict[str, bytes] = {}
 
     def _learn(self, tokens: list[str]) -> None:
@@ -115,14 +118,6 @@ class Codec:
         self._learn(list(new))
         return b"".join(map(self.known.__getitem__, tokens))
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
-
-
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> Codec:
-    return Codec(model)
-
 
 def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
     """The token ids of each text, as ``array<int>``.
@@ -132,12 +127,14 @@ def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, ends = _codec(shared.value), bytearray(), [0]
-        for text in texts:
-            ids += codec.encode(text.as_py())
-            ends.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)  # kept for one task only, as workers live on
+        for texts in batches:
+            ids, ends = bytearray(), [0]
+            for text in texts:
+                ids += encoder.encode(text.as_py())
+                ends.append(len(ids) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
 
     return encode.asNondeterministic()(text)
 
@@ -147,9 +144,10 @@ def text_bytes(spark: SparkSession, ids: Column, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.array([codec.decode(row.values.to_numpy().tolist()) if row.is_valid else None
-                         for row in rows], pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        piece = _pieces(sentencepiece.SentencePieceProcessor(model_proto=shared.value)).__getitem__
+        for rows in batches:
+            yield pa.array([b"".join(map(piece, row.values.to_numpy().tolist())) if row.is_valid else None
+                            for row in rows], pa.binary())
 
     return decode(ids)

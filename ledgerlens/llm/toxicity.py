@@ -83,37 +83,42 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, size: int, how: Learning) -
     return weights(np.arange(size + 1))
 
 
-def _frequent(texts: list[str], least: int) -> list[np.ndarray]:
-    """Distinct features of each text, without most of those in fewer than ``least`` texts.
-
-    Texts are counted by the low bits of their features. Features that share these
-    bits are counted together, so no frequent one is lost, and the many rare ones
-    never lie in memory side by side.
+def _positions(texts: pd.Series, least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Features found in at least ``least`` texts, and where each text's own lie among them.
+
+    Each text's positions end with that of the bias, one past the features. Texts are
+    first counted by the low bits of their features. Features that share these bits
+    are counted together, so no frequent one is lost and most rare ones go early. All
+    features lie in one buffer: the worker gives that back whole, where many small
+    arrays would leave its memory in pieces.
     """
     hashes, low = WordHashes(), (1 << COUNTED_BITS) - 1
-    counts = np.zeros(low + 1, np.uint32)
-    rows = []
+    counts, end = np.zeros(low + 1, np.uint32), np.int32(-1).tobytes()
+    found = bytearray()
     for text in texts:
-        rows.append(np.unique(features(text, hashes)).astype(np.int32))
-        counts[rows[-1] & low] += 1
-    for i, row in enumerate(rows):
-        rows[i] = row[counts[row & low] >= least]
-    return rows
+        own = np.unique(features(text, hashes)).astype(np.int32)
+        counts[own & low] += 1
+        found += own.tobytes() + end
+    every = np.frombuffer(found, np.int32)
+    kept = [part[(part < 0) | (counts[part & low] >= least)]
+            for part in (every[i:i + (1 << 20)] for i in range(0, len(every), 1 << 20))]
+    every = np.concatenate(kept)
+    del found, kept, counts
+    known, documents = np.unique(every[every >= 0], return_counts=True)
+    known = known[documents >= least]
+    at = np.searchsorted(known, every)
+    hit = at < len(known)
+    hit[hit] = known[at[hit]] == every[hit]
+    at[every < 0] = len(known)
+    at = at[hit | (every < 0)]
+    return known, np.split(at, np.flatnonzero(at == len(known))[:-1] + 1)
 
 
 def _learn(how: Learning):
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")
-        rows = _frequent(list(frame.pop("text")), how.least_documents)
-        known, documents = np.unique(np.concatenate(rows), return_counts=True)
-        known = known[documents >= how.least_documents]
-        placed = []
-        for row in rows:
-            at = np.searchsorted(known, row)
-            hit = at < len(known)
-            hit[hit] = known[at[hit]] == row[hit]
-            placed.append(np.append(at[hit], len(known)))
-        w = ftrl(placed, frame["label"].to_numpy(), len(known), how)
+        known, rows = _positions(frame.pop("text"), how.least_documents)
+        w = ftrl(rows, frame["label"].to_numpy(), len(known), how)
         out = pd.DataFrame({"feature": np.append(known, -1), "weight": w})
         return out[(out["weight"] != 0) | (out["feature"] == -1)]
 
