@@ -234,3 +234,14 @@ def invoice_count_drivers(spark: SparkSession, root: str) -> DataFrame:
     model, features = ops.fit_boosted(train, "invoices", COUNT_NUMERIC, levels, BOOST_SEED)
     return ops.shuffled_errors(test, "invoices", [*COUNT_NUMERIC, "model_id"], COUNT_KEYS, BOOST_SEED,
                                lambda rows: ops.boosted_predict(model, features, rows, "predicted"))
+
+
+def bus_like_for_like_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Each bus's mean invoice amount, plain and with month, category, vendor and signer taken out."""
+    ledger = distinct_entries(_t(spark, root, "ledger_entries")).where("amount is not null").select(
+        "amount", "bus_id", "category_id", "vendor_id", "employee_id", F.trunc("entry_date", "month").alias("month"))
+    buses = ops.absorbed_effects(ledger, "amount", "bus_id", ["category_id", "vendor_id", "employee_id", "month"])
+    overall = buses.agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("overall"))
+    return buses.crossJoin(overall).select(
+        "bus_id", F.col("n").alias("invoices"), F.col("mean").alias("mean_amount"),
+        (F.col("overall") + F.col("effect")).alias("like_for_like"))

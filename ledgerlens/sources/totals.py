@@ -23,28 +23,33 @@ _VOIDS = "entry_id long"
 _TOTALS = "vendor_id long, month_start date, invoices long, priced long, spend decimal(23,2)"
 
 
-def _folders(spark: SparkSession, store: str) -> list[str]:
+def delivery_folders(spark: SparkSession, store: str) -> list[str]:
     """Folders of the deliveries applied so far, oldest first."""
     ensure_table(spark, f"{store}/log", spark.createDataFrame([], _LOG).schema)
     rows = spark.read.schema(_LOG).parquet(f"{store}/log").orderBy("position").collect()
     return [f"{store}/{r.folder}" for r in rows]
 
 
-def _stored(spark: SparkSession, folders: list[str], part: str, schema: str) -> DataFrame:
+def stored_part(spark: SparkSession, folders: list[str], part: str, schema: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{folder}/{part}" for folder in folders])
 
 
+def enter_delivery(spark: SparkSession, store: str, position: int, folder: str) -> None:
+    """Makes a written delivery count: the last step of applying it."""
+    spark.createDataFrame([(position, folder)], _LOG).coalesce(1).write.mode("append").parquet(f"{store}/log")
+
+
 def apply_delivery(spark: SparkSession, store: str, entries: DataFrame, voids: DataFrame) -> None:
     """Adds a delivery of ledger entries and voids, either of which may be empty.
 
     Only the delivery is aggregated. Stored entries are looked up by their id, to
     pass over those counted before and to take back those that are voided now.
     """
-    done = _folders(spark, store)
+    done = delivery_folders(spark, store)
     folder = f"delivery-{uuid.uuid4().hex}"
-    counted, voided = _stored(spark, done, "entries", _COUNTED), _stored(spark, done, "voids", _VOIDS)
+    counted, voided = stored_part(spark, done, "entries", _COUNTED), stored_part(spark, done, "voids", _VOIDS)
 
     new_voids = voids.select("entry_id").distinct().join(voided, "entry_id", "left_anti")
     new_voids.write.parquet(f"{store}/{folder}/voids")
@@ -61,14 +66,14 @@ def apply_delivery(spark: SparkSession, store: str, entries: DataFrame, voids: D
                            F.when(F.col("amount").isNotNull(), sign).otherwise(0).cast("long").alias("priced"),
                            (F.coalesce("amount", F.lit(0)) * sign).cast("decimal(23,2)").alias("spend"))
                for rows, sign in ((fresh, 1), (taken_back, -1))]
-    totals = _stored(spark, done[-1:], "totals", _TOTALS).union(changes[0]).union(changes[1])
+    totals = stored_part(spark, done[-1:], "totals", _TOTALS).union(changes[0]).union(changes[1])
     (totals.groupBy("vendor_id", "month_start")
            .agg(*[F.sum(c).alias(c) for c in ("invoices", "priced", "spend")]).where("invoices > 0")
            .withColumn("spend", F.col("spend").cast("decimal(23,2)")).write.parquet(f"{store}/{folder}/totals"))
-    spark.createDataFrame([(len(done), folder)], _LOG).coalesce(1).write.mode("append").parquet(f"{store}/log")
+    enter_delivery(spark, store, len(done), folder)
 
 
 def vendor_totals(spark: SparkSession, store: str) -> DataFrame:
     """``vendor_id, month_start, invoices, spend``; spend is NULL when no invoice has an amount."""
-    return _stored(spark, _folders(spark, store)[-1:], "totals", _TOTALS).select(
+    return stored_part(spark, delivery_folders(spark, store)[-1:], "totals", _TOTALS).select(
         "vendor_id", "month_start", "invoices", F.when(F.col("priced") > 0, F.col("spend")).alias("spend"))

@@ -108,3 +108,34 @@ def test_exchanged_features_raise_the_error_only_if_used(spark):
     got = {r.feature: r for r in ops.shuffled_errors(
         rows, "y", ["used", "same"], ["id"], 1, lambda t: t.selectExpr("*", "3 * used + 1 AS predicted")).collect()}
     assert got["used"].increase > 1 and got["same"].increase == 0 and got["used"].test_rmse == 1
+
+
+def test_like_for_like_costs_equal_solving_for_all_effects(spark, odd):
+    import os
+
+    import pandas as pd
+
+    from ledgerlens.plans.models import bus_like_for_like_cost
+    rows = spark.read.parquet(os.path.join(odd, "ledger_entries.parquet")).dropDuplicates(["entry_id"]).dropna(
+        subset=["amount"]).toPandas()
+    y = rows["amount"].astype(float).to_numpy()
+    rows["month"] = pd.to_datetime(rows["entry_date"]).dt.strftime("%Y-%m")
+    x = pd.get_dummies(rows[["bus_id", "category_id", "vendor_id", "employee_id", "month"]].astype(str), dtype=float)
+    design = np.column_stack([np.ones(len(y)), x])
+    penalty = np.eye(design.shape[1])
+    penalty[0, 0] = 0
+    effects = dict(zip(x.columns, np.linalg.solve(design.T @ design + penalty, design.T @ y)[1:], strict=True))
+    got = bus_like_for_like_cost(spark, odd).collect()
+    assert sorted(r.bus_id for r in got) == sorted(rows["bus_id"].unique())
+    for r in got:
+        assert r.like_for_like == pytest.approx(y.mean() + effects[f"bus_id_{r.bus_id}"], rel=1e-8)
+        assert r.mean_amount == pytest.approx(y[rows["bus_id"] == r.bus_id].mean())
+    assert np.mean([r.like_for_like for r in got]) == pytest.approx(y.mean())
+
+
+def test_effects_of_no_rows_and_too_many_levels(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, i, 2.0) for i in range(9)], "w long, f long, y double")
+    assert ops.absorbed_effects(rows.limit(0), "y", "w", ["f"]).count() == 0
+    monkeypatch.setattr(ops, "MAX_TERMS", 5)
+    with pytest.raises(ValueError):
+        ops.absorbed_effects(rows, "y", "w", ["f"])
