@@ -112,7 +112,9 @@ REVIEWS = (
     # the ledger as a whole
     Review("excess_spend", models.baseline_excess_spend, "level", ["member_id"], "excess",
            "excess > 0 and excess_share > 0.1"),
-    Review("yearly_growth", growth.period_growth, "'year'", ["year"], "spend_change", "spend_pct > 25"),
+    Review("yearly_growth", growth.period_growth, "'year'", ["year"], "spend_change", "spend_pct > 0.25"),
+    Review("growing_members", growth.cohort_growth_tests, "dimension", ["member_id"], "suspect_yearly - baseline_yearly",
+           "exceeds and growth > 1.5", "growth"),
     Review("shifted_spend", growth.ks_two_sample, "'ledger'", [], where="exceeds"),
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import try_ratio
+from ledgerlens.functions.ordering import materialize
 from ledgerlens.operators import growth as ops
 from ledgerlens.operators.ledger import entity_period_totals as _entity_totals
 from ledgerlens.session import new_output_dir
@@ -266,3 +267,77 @@ SELECT coalesce(s.day, b.day) AS day, coalesce(s.depot, b.depot) AS depot, coale
   coalesce(invoices, 0)::BIGINT AS invoices, coalesce(spend, 0)::DECIMAL(23,2) AS spend
 FROM s FULL JOIN b ON s.day = b.day AND s.depot IS NOT DISTINCT FROM b.depot
 """
+
+
+def _ledger_years(spark: SparkSession, root: str) -> list[int]:
+    """All years from the first to the last one of the ledger."""
+    first, last = _t(spark, root, "ledger_entries").agg(F.min(F.year("entry_date")), F.max(F.year("entry_date"))).first()
+    return [] if first is None else list(range(first, last + 1))
+
+
+def cohort_growth_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Each vendor, category and signer's growth in the suspect years, and whether its spend per bus shifted."""
+    baseline = sum(not SUSPECT_YEARS[0] <= year <= SUSPECT_YEARS[1] for year in _ledger_years(spark, root))
+    member = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("member_id"))
+                                 for name in ("vendor", "category", "employee")]))
+    units = materialize(
+        _ledger(spark, root).where("amount is not null")
+        .select(member.alias("_m"), "bus_id", F.year("entry_date").alias("year"), "amount")
+        .groupBy("_m.dimension", "_m.member_id", "bus_id", "year").agg(F.sum("amount").alias("spend")), "member_years")
+    by = ["dimension", "member_id"]
+
+    def total(years):
+        return F.coalesce(F.sum(F.when(years, F.col("spend"))), F.lit(0)).cast("double")
+
+    yearly = units.groupBy(*by).agg(
+        (total(_is_suspect()) / (SUSPECT_YEARS[1] - SUSPECT_YEARS[0] + 1)).alias("suspect_yearly"),
+        try_ratio(total(~_is_suspect()), F.lit(baseline)).alias("baseline_yearly"))
+    growth = F.when(F.col("baseline_yearly") > 0, F.col("suspect_yearly") / F.col("baseline_yearly"))
+    tests = ops.ks_two_sample(units, "spend", _is_suspect(), ~_is_suspect(), by)
+    return yearly.withColumn("growth", growth).join(tests, by)
+
+
+def age_adjusted_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly spend beside what baseline rates would give for the size and the age of the fleet."""
+    years = F.array(*map(F.lit, _ledger_years(spark, root))).cast("array<int>")
+    fleet = _t(spark, root, "fleet_buses").select("bus_id", "first_in_service", "retired_on")
+    year = F.col("year")
+    start = F.greatest("first_in_service", F.make_date(year, F.lit(1), F.lit(1)))
+    end = F.least("retired_on", F.make_date(year + 1, F.lit(1), F.lit(1)))
+    age = (year - F.year("first_in_service")).alias("age")
+    days = fleet.withColumn("year", F.explode(years)).where(start < end).groupBy("year", age).agg(
+        F.sum(F.date_diff(end, start)).alias("days"))
+    served = (F.col("entry_date") >= F.col("first_in_service")) & (
+        F.col("retired_on").isNull() | (F.col("entry_date") < F.col("retired_on")))
+    spend = (_ledger(spark, root).join(fleet, "bus_id").where(served).withColumn("year", F.year("entry_date"))
+             .groupBy("year", age).agg(F.sum("amount").alias("spend")))
+    cells = materialize(days.join(spend, ["year", "age"], "left").withColumn("spend", F.coalesce("spend", F.lit(0))), "ages")
+    base = cells.where(~_is_suspect()).groupBy("age").agg(F.sum("days").alias("base_days"), F.sum("spend").alias("base_spend"))
+    overall = base.agg((F.sum("base_spend").cast("double") / F.sum("base_days")).alias("overall"))
+    rate = F.col("base_spend").cast("double") / F.col("base_days")
+    found = cells.join(base, "age").crossJoin(overall).groupBy("year").agg(
+        F.sum("days").alias("bus_days"), (F.sum(F.col("days") * F.col("age")) / F.sum("days")).alias("mean_age"),
+        F.sum("spend").cast("decimal(23,2)").alias("spend"), (F.sum("days") * F.first("overall")).alias("by_fleet"),
+        F.sum(F.col("days") * rate).alias("by_age"))
+    return found.withColumn("ratio", try_ratio(F.col("spend").cast("double"), "by_age"))
+
+
+AGE_ADJUSTED_SPEND_SQL = """
+WITH y AS (SELECT unnest(range(min(year(entry_date)), max(year(entry_date)) + 1))::INT AS year FROM ledger_entries),
+d AS (SELECT year, year - year(first_in_service) AS age,
+    sum(least(coalesce(retired_on, '9999-01-01'), make_date(year + 1, 1, 1)) - greatest(first_in_service, make_date(year, 1, 1)))
+      AS days
+  FROM y, fleet_buses
+  WHERE greatest(first_in_service, make_date(year, 1, 1)) < least(coalesce(retired_on, '9999-01-01'), make_date(year + 1, 1, 1))
+  GROUP BY ALL),
+s AS (SELECT year(entry_date) AS year, year(entry_date) - year(first_in_service) AS age, sum(amount) AS spend
+  FROM (SELECT DISTINCT entry_id, entry_date, bus_id, amount FROM ledger_entries) JOIN fleet_buses USING (bus_id)
+  WHERE entry_date >= first_in_service AND (retired_on IS NULL OR entry_date < retired_on) GROUP BY ALL),
+c AS (SELECT year, age, days, coalesce(spend, 0) AS spend FROM d LEFT JOIN s USING (year, age)),
+b AS (SELECT age, sum(spend)::DOUBLE / sum(days) AS rate FROM c WHERE year NOT BETWEEN 2019 AND 2021 GROUP BY age),
+o AS (SELECT sum(spend)::DOUBLE / sum(days) AS overall FROM c WHERE year NOT BETWEEN 2019 AND 2021)
+SELECT year, sum(days)::BIGINT AS bus_days, sum(days * age)::DOUBLE / sum(days) AS mean_age,
+  sum(spend)::DECIMAL(23,2) AS spend, sum(days) * any_value(overall) AS by_fleet, sum(days * rate) AS by_age,
+  sum(spend)::DOUBLE / nullif(sum(days * rate), 0) AS ratio
+FROM c JOIN b USING (age), o GROUP BY year
+"""
