@@ -158,6 +158,22 @@ def test_shards_are_even_gapless_and_split_hot_texts(spark, odd_docs):
     empty = next(r for r in rows if r.doc_id == 0)
     assert (empty["size"], empty.text_crc32) == (16, 0)
     assert shard_records(docs.limit(0), 8).collect() == []
+    homes, hot = {}, next(r.text_crc32 for r in rows if r.doc_id == 100)
+    for r in rows:
+        homes.setdefault(r.text_crc32, set()).add(r.shard)
+    assert {crc for crc, found in homes.items() if len(found) > 1} == {hot}
+
+
+def test_shards_take_repeated_and_missing_ids_and_large_texts(spark):
+    texts = ["a" * 4000] * 5 + ["b" * 9000] + [None, ""] * 40 + [f"t{i}" * 9 for i in range(2000)]
+    ids = [None, 1, 1] * len(texts)
+    docs = spark.createDataFrame([(i, t) for i, t in zip(ids, texts)], "doc_id long, text string")
+    rows = shard_records(docs, 4).collect()
+    assert Counter(r.doc_id for r in rows) == Counter(ids[:len(texts)])
+    assert len({(r.shard, r.slot) for r in rows}) == len(texts)
+    sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
+    assert max(sizes) < 1.05 * min(sizes)
+    assert all(len({r.shard for r in rows if r["size"] == size}) == 1 for size in (16, 4016, 9016))
 
 
 def _labelled(spark, texts, labels):
