@@ -82,7 +82,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
     rows = read_table(spark, root, "embeddings").where(usable(F.col("embedding"))).select(
         F.col("vec_id").alias("id"), parts.alias("vector"))
-    return top_inner_products(rows.where(F.col("id") % 20 == 0), rows)
+    return top_inner_products(rows, F.col("id") % 20 == 0)
 
 
 def filter_orders(spark: SparkSession, root: str) -> DataFrame:

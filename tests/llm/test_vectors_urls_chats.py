@@ -5,10 +5,11 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import vectors
 from ledgerlens.llm.chat import formatted_chats, linked_tool_calls
-from ledgerlens.llm.search import top_inner_products
+from ledgerlens.llm.search import best_candidates, top_inner_products
 from ledgerlens.llm.urls import filter_captures
 
 
@@ -44,13 +45,33 @@ def test_top_inner_products_equal_full_ranking(spark):
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(400, None), (401, [1, None]), (402, [3]), (403, [])]
     table = spark.createDataFrame(rows, "id long, vector array<long>")
     got = {}
-    for r in top_inner_products(table.where("id % 20 = 0"), table, k=7).orderBy("query_id", "rank").collect():
+    for r in top_inner_products(table, F.expr("id % 20 = 0"), k=7).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
     for q in range(0, 300, 20):
         best = sorted((-int(points[q] @ points[i]), i) for i in range(300) if i != q)[:7]
         assert got[q] == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert set(got) == set(range(0, 300, 20))
-    assert top_inner_products(table.limit(0), table, k=7).collect() == []
+    assert top_inner_products(table, F.lit(False), k=7).collect() == []
+    assert top_inner_products(table.limit(0), F.lit(True), k=7).collect() == []
+
+
+def test_search_takes_repeated_and_missing_ids_and_large_numbers(spark):
+    big = 3_000_000_001
+    rows = [(20, [big, 1]), (20, [big, 1]), (None, [big, 1]), (3, [big, 2]), (4, [-big, 0])]
+    got = top_inner_products(spark.createDataFrame(rows, "id long, vector array<long>"), F.expr("id = 20"), k=3)
+    once = [(20, 1, 3, big * big + 2), (20, 2, 20, big * big + 1), (20, 3, None, big * big + 1)]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [r for r in once for _ in range(2)]
+
+
+def test_tiles_find_the_best_candidates_of_a_block():
+    draw = np.random.default_rng(6)
+    points = draw.integers(-9, 9, (3000, 12)) + 40 * np.eye(12, dtype=int)[draw.integers(0, 12, 3000)]
+    rows = np.arange(3000)
+    found = best_candidates(points[:90], rows[:90], points, rows, rows % 50, 5)
+    for q in range(90):
+        scores = points @ points[q]
+        best = sorted((-scores[i], i % 50, i) for i in rows if i != q)[:5]
+        assert found[found["query"] == q]["row"].tolist() == [i for *_, i in best]
 
 
 def test_captures_meet_the_list_of_their_time(spark):
