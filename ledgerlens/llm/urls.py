@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import write_keyed
+
 
 def url_host(url: Column) -> Column:
-    """Lower-case host of an absolute URL, without user, port or final dot; else null."""
-    host = F.regexp_extract(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """Lower-case host of an absolute URL, without user, port or final dot; else null.
+
+    An IPv6 address keeps its brackets.
+    """
+    host = F.regexp_extract(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^/?#\]]+\]|[^/?#:\[\]]+)", 1)
     return F.nullif(F.regexp_replace(host, r"\.$", ""), F.lit(""))
 
 
@@ -46,18 +51,19 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
 
     Of several entries that hold, the one for the longest host is named, then the
     first category. Captures without a readable host or a fetch time match
-    nothing and are not blocked. Ids must be unique and not null.
+    nothing and are not blocked. Ids may repeat or be null: each row is a capture of
+    its own.
     """
-    seen = captures.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
-                           F.col(time_col).alias("time"))
+    seen = write_keyed(captures.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
+                                       F.col(time_col).alias("time")), "captures", "row")
     asked = seen.where("time is not null and host is not null").select(
-        "id", "time", F.explode(covering_hosts(F.col("host"))).alias("host"))
+        "row", "time", F.explode(covering_hosts(F.col("host"))).alias("host"))
     lists = validity_intervals(entries)
     holds = (F.col("time") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("time") < F.col("valid_to")))
-    matched = asked.join(lists, "host").where(holds).groupBy("id").agg(F.min(F.struct(
+    matched = asked.join(lists, "host").where(holds).groupBy("row").agg(F.min(F.struct(
         (-F.length("host")).alias("order"), F.col("category"), F.col("host").alias("listed_host"),
         F.col("valid_from").alias("listed_since"))).alias("entry"))
-    return seen.join(matched, "id", "left").select(
+    return seen.join(matched, "row", "left").select(
         F.col("id").alias(id_col), "host", F.col("entry").isNotNull().alias("blocked"),
         "entry.listed_host", "entry.category", "entry.listed_since")

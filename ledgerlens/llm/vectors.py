@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.jaccard import merge_links
-from ledgerlens.session import write_intermediate
+from ledgerlens.session import write_intermediate, write_keyed
 
 #: Vectors that the centres are fitted on, at most; vectors for each cell; most cells.
 SAMPLE = 16_384
@@ -90,25 +90,30 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, label_
     ``least``. Null vectors, zero vectors, those with a null or non-finite part and
     those without a label link with nothing; nor do vectors of different lengths.
     ``component_id`` is the smallest id that links reach, and its vector is kept.
-    Ids must be unique and not null.
+    Ids may repeat or be null: each row is a vector of its own. ``component_id`` is
+    null only where links reach no id at all. Rows that share the smallest id, or all
+    of a group without ids, are kept.
     """
-    given = rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
-                        F.col(vector_col).cast("array<double>").alias("vector"))
+    given = write_keyed(rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
+                                    F.col(vector_col).cast("array<double>").alias("vector")), "rows", "row")
     good = given.where(usable(F.col("vector")) & F.col("label").isNotNull()
                        & F.exists("vector", lambda x: x != 0))
-    groups = good.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    groups = good.groupBy("label", "vector").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
     groups, _ = write_intermediate(groups, "vectors")
-    same = good.join(groups, ["label", "vector"]).select("id", "first", "copies")
+    same, _ = write_intermediate(good.join(groups, ["label", "vector"]).select("row", "first", "copies"), "copies")
     found, _ = write_intermediate(_links(groups, least), "vector_links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = connected_components(found.select("id", "other").union(
-        same.where("id != first").select("id", "first"))).toDF("id", "component_id")
+        same.where("row != first").select("row", "first"))).toDF("row", "component")
     counted = same.join(counts.withColumnRenamed("id", "first"), "first", "left").select(
-        "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    component = F.coalesce("component_id", "id")
-    return (given.select("id").join(counted, "id", "left").join(linked, "id", "left")
+        "row", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    members = given.select("row", "id").join(linked, "row")
+    smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = members.join(smallest, "component").select("row", "component_id", F.lit(True).alias("grouped"))
+    component = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("id"))
+    return (given.select("row", "id").join(counted, "row", "left").join(named, "row", "left")
                  .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                         component.alias("component_id"), (component == F.col("id")).alias("kept")))
+                         component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")))
 
 
 def _links(groups: DataFrame, least: float) -> DataFrame:

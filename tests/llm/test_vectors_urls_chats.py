@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,6 +40,16 @@ def test_near_duplicate_vectors_equal_all_pairs(spark, monkeypatch, cell_rows):
     assert [got[i].n_links for i in range(500, 508)] == [0, 0, 0, 0, 0, 1, 1, 0]
 
 
+def test_vectors_with_repeated_and_missing_ids_stay_rows_of_their_own(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (None, [1.0, 0.01]), (None, [0.01, 1.0]), (2, [0.0, 2.0]),
+            (None, [-1.0, 0.0]), (None, [-1.0, 0.0]), (None, None), (3, None)]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(
+        [(*r, "x") for r in rows], "vec_id long, embedding array<double>, label string"), "vec_id", "embedding", "label")
+    assert Counter(map(tuple, got.collect())) == Counter([
+        (1, 1, 1, True), (1, 2, 1, True), (None, 1, 1, False), (None, 2, 1, False), (2, 2, 1, False),
+        (None, 1, None, True), (None, 1, None, True), (None, 0, None, True), (3, 0, 3, True)])
+
+
 def test_top_inner_products_equal_full_ranking(spark):
     points = np.random.default_rng(3).integers(-9, 9, (300, 10))
     points[100:160] = points[5]
@@ -91,6 +102,18 @@ def test_captures_meet_the_list_of_their_time(spark):
     assert all(not r.blocked for r in filter_captures(pages, entries.limit(0)).collect())
 
 
+def test_captures_with_repeated_and_missing_ids_are_judged_alone(spark):
+    day = dt.datetime(2024, 1, 1)
+    entries = spark.createDataFrame([("bad.example", "spam", True, day), ("[2001:db8::1]", "ads", True, day)],
+                                    "host string, category string, listed boolean, at timestamp")
+    urls = {(7, "http://bad.example/"): "spam", (7, "http://good.example/"): None, (None, "http://www.bad.example"): "spam",
+            (None, "http://good.example"): None, (8, "http://u@[2001:DB8::1]:80/"): "ads", (9, "http://[2001:db8::2]/"): None}
+    pages = spark.createDataFrame([(i, u, day) for i, u in urls], "page_id long, url string, fetched_at timestamp")
+    rows = filter_captures(pages, entries).collect()
+    assert Counter((r.page_id, r.category) for r in rows) == Counter((i, c) for (i, _), c in urls.items())
+    assert "[2001:db8::2]" in {r.host for r in rows}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # A made-up chat, with a circle of calls, an unreadable argument and a repeated identifier.
     call = lambda i, name, args: (i, name, args)
