@@ -15,11 +15,13 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
@@ -80,15 +82,38 @@ def _pieces(processor: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(processor.get_piece_size() - 1)]
 
 
+@cache
+def newer_characters() -> frozenset[str]:
+    """Letters and digits that ``regex`` knows and tiktoken doesn't.
+
+    The two follow different versions of Unicode. For tiktoken these are other signs.
+    """
+    kinds = r"[\p{L}\p{N}]"
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    probe = tiktoken.Encoding("kinds", pat_str=kinds, special_tokens={},
+                              mergeable_ranks={bytes([b]): b for b in range(256)})
+    return frozenset(regex.findall(kinds, every)).difference(probe.decode(probe.encode_ordinary(every)))
+
+
 class Encoder:
-    """Encodes with one model, remembering the ids of pre-tokens."""
+    """Encodes with one model, remembering the ids of pre-tokens.
 
-    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
+    The characters in ``signs`` count as neither letters nor digits.
+    """
+
+    def __init__(self, model: bytes, signs: frozenset[str], pattern: str = SPLIT_PATTERN):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
+        self.pattern, self.signs = regex.compile(pattern), signs
         self.whole = {piece: i for i, piece in enumerate(_pieces(self.processor))}
         self.known: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        if text.isascii() or self.signs.isdisjoint(text):
+            return self.pattern.findall(text)
+        plain = text.translate(dict.fromkeys(map(ord, self.signs), "!"))
+        return [text[slice(*found.span())] for found in self.pattern.finditer(plain)]
+
     def _learn(self, tokens: list[str]) -> None:
         """Remembers the ids of pre-tokens, as the bytes of 32-bit integers."""
         merged = []
@@ -124,11 +149,11 @@ def token_ids(spark: SparkSession, text: Column, model: bytes) -> Column:
 
     Declared as not repeatable: else Spark would encode again for each function of the ids.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model, newer_characters()))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)  # kept for one task only, as workers live on
+        encoder = Encoder(*shared.value)  # kept for one task only, as workers live on
         for texts in batches:
             ids, ends = bytearray(), [0]
             for text in texts:

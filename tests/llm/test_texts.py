@@ -18,6 +18,8 @@ from ledgerlens.llm.sharding import shard_records
 #: Made-up texts: null, empty, white space, long, other scripts, signs and repeats.
 ODD = [None, "", " \n\t ", "a", "A a", "it's 2024, isn't it?  ", "naïve café été 東京 🙂",
        "x" * 30000, "same words here", "same words here", "<|endoftext|>", "one\r\n\r\ntwo  three\x1c!"]
+#: The split pattern as published with the vocabulary.
+PUBLISHED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COLUMNS = "doc_id long, text string, source string, size long, target string, id string, shard int"
 
 
@@ -30,7 +32,7 @@ def odd_docs(spark):
 def test_token_ids_equal_tiktoken_and_decode_to_the_text(spark, odd_docs):
     ranks = bpe.read_ranks(bpe.default_vocabulary())
     model = bpe.model_from_ranks(ranks)
-    other = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding("test", pat_str=PUBLISHED, mergeable_ranks=ranks, special_tokens={})
     ids = odd_docs.select("text", bpe.token_ids(spark, F.col("text"), model).alias("ids"))
     for row in ids.withColumn("back", bpe.text_bytes(spark, F.col("ids"), model)).collect():
         assert row.ids == other.encode_ordinary(row.text or "")
@@ -38,6 +40,16 @@ def test_token_ids_equal_tiktoken_and_decode_to_the_text(spark, odd_docs):
     assert ids.limit(0).collect() == []
 
 
+def test_every_character_is_cut_and_encoded_like_tiktoken():
+    ranks = bpe.read_ranks(bpe.default_vocabulary())
+    other = tiktoken.Encoding("test", pat_str=PUBLISHED, mergeable_ranks=ranks, special_tokens={})
+    encoder = bpe.Encoder(bpe.model_from_ranks(ranks), bpe.newer_characters())
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(every), 5000):
+        text = "".join(f"a{c}b {c}1{c}'s!{c} " for c in every[start:start + 5000])
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == other.encode_ordinary(text)
+
+
 def test_ranks_with_gaps_are_refused():
     with pytest.raises(ValueError):
         bpe.model_from_ranks({b"a": 0, b"b": 2})
