@@ -104,6 +104,7 @@ class Encoder:
     def __init__(self, model: bytes, signs: frozenset[str], pattern: str = SPLIT_PATTERN):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pattern, self.signs = regex.compile(pattern), signs
+        self.plain = dict.fromkeys(map(ord, signs), "!")
         self.whole = {piece: i for i, piece in enumerate(_pieces(self.processor))}
         self.known: dict[str, bytes] = {}
 
@@ -111,8 +112,7 @@ class Encoder:
         """The pre-tokens of a text."""
         if text.isascii() or self.signs.isdisjoint(text):
             return self.pattern.findall(text)
-        plain = text.translate(dict.fromkeys(map(ord, self.signs), "!"))
-        return [text[slice(*found.span())] for found in self.pattern.finditer(plain)]
+        return [text[slice(*found.span())] for found in self.pattern.finditer(text.translate(self.plain))]
 
     def _learn(self, tokens: list[str]) -> None:
         """Remembers the ids of pre-tokens, as the bytes of 32-bit integers."""
