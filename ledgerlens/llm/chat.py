@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import write_intermediate
+from ledgerlens.session import remove_intermediates, write_intermediate
 
 #: How an argument refers to the result of another call.
 REFERENCE = r'"result_of"\s*:\s*"((?:[^"\\]|\\.)*)"'
@@ -67,27 +67,45 @@ def dependency_levels(waits: DataFrame) -> DataFrame:
     Each row of ``waits`` has ``conv_id, call, need``: a call, and one whose result
     it uses. Every call named there gets a row. Calls in a circle, and calls that
     wait for one, have a null level.
+
+    A wait for a call that itself waits for at most one other is replaced by a wait
+    for that other, as many steps longer. So each round halves the chains, and a
+    chain of a thousand calls takes ten rounds. Calls that use several results
+    are passed once their own waits have shrunk to one.
     """
-    key = ["conv_id", "call"]
-    waits, _ = write_intermediate(waits.distinct(), "call_needs")
-    waiting, needed = waits.select(*key).distinct(), waits.select("conv_id", F.col("need").alias("call"))
-    done, _ = write_intermediate(needed.distinct().join(waiting, key, "left_anti")
-                                       .withColumn("level", F.lit(0)), "call_levels")
-    parts, level = [done], 0
-    while True:
-        level += 1
-        settled = parts[-1].select("conv_id", F.col("call").alias("need"))
-        touched = waits.join(settled, ["conv_id", "need"], "left_semi").select(*key).distinct()
-        known = parts[0]
-        for part in parts[1:]:
-            known = known.union(part)
-        blocked = waits.join(touched, key, "left_semi").join(
-            known.select("conv_id", F.col("call").alias("need")), ["conv_id", "need"], "left_anti")
-        ready = touched.join(blocked.select(*key).distinct(), key, "left_anti")
-        part, _ = write_intermediate(ready.withColumn("level", F.lit(level)), "call_levels")
-        if part.isEmpty():
-            return known.union(waiting.join(known, key, "left_anti").withColumn("level", F.lit(None).cast("int")))
-        parts.append(part)
+    named = waits.select("conv_id", "call").union(waits.select("conv_id", "need"))
+    longest = F.max("steps").alias("steps")
+    key = ["conv_id", "call", "need"]
+    # A row without a need is a level that the call has at least.
+    steps, folder = write_intermediate(
+        waits.select(*key, F.lit(1).cast("long").alias("steps"))
+             .union(named.select("conv_id", "call", F.lit(None).cast("long"), F.lit(0).cast("long")))
+             .groupBy(*key).agg(longest, F.lit(True).alias("moved")), "call_steps")
+    circle = steps.count() + 1  # more steps than there are waits
+    while all(steps.agg(F.max("moved"), F.count("need")).first()):
+        known = steps.groupBy("conv_id", "call").agg(
+            F.count("need").alias("needs"), F.max("need").alias("next"),
+            F.max(F.when(F.col("need").isNotNull(), F.col("steps"))).alias("further"),
+            F.max(F.when(F.col("need").isNull(), F.col("steps"))).alias("least"))
+        none = F.lit(None).cast("long")
+        onward = F.struct(F.col("next").alias("need"), (F.col("steps") + F.col("further")).alias("steps"),
+                          F.lit(True).alias("moved"))
+        ends = F.struct(none.alias("need"), (F.col("steps") + F.col("least")).alias("steps"), F.lit(True).alias("moved"))
+        stays = F.struct("need", "steps", F.lit(False).alias("moved"))
+        joined = steps.drop("moved").join(known.withColumnRenamed("call", "needed").withColumnRenamed("conv_id", "chat"),
+                                          (F.col("conv_id") == F.col("chat")) & (F.col("need") == F.col("needed")), "left")
+        put = joined.select("conv_id", "call", F.explode(
+            F.when(F.col("needs") == 0, F.array(ends)).when(F.col("needs") == 1, F.array(onward, ends))
+             .otherwise(F.array(stays))).alias("put")).select("conv_id", "call", "put.*")
+        endless = F.col("steps") >= circle
+        after, made = write_intermediate(
+            put.select("conv_id", "call", F.when(~endless, F.col("need")).alias("need"),
+                       F.least("steps", F.lit(circle)).alias("steps"), "moved")
+               .groupBy(*key).agg(longest, F.max("moved").alias("moved")), "call_steps")
+        remove_intermediates(folder)
+        steps, folder = after, made
+    return steps.groupBy("conv_id", "call").agg(
+        F.when((F.count("need") == 0) & (F.max("steps") < circle), F.max("steps")).cast("int").alias("level"))
 
 
 def _calls(messages: DataFrame) -> DataFrame:
@@ -174,7 +192,7 @@ def formatted_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.min(F.struct("type", "required")).alias("rule")).groupBy("name").agg(
         F.map_from_entries(F.collect_list(F.struct("parameter", "rule"))).alias("parameters"))
     rows = _linked(calls, answers).join(levels, ["conv_id", "call"], "left").join(
-        F.broadcast(schemas), "name", "left").withColumn("problems", F.when(
+        schemas, "name", "left").withColumn("problems", F.when(
             F.col("is_call"), argument_problems(F.col("arguments"), F.col("parameters"))))
     record = F.to_json(F.struct(_value(F.col("arguments")).alias("arguments"), F.col("call_id").alias("id"),
                                 "name", F.coalesce(F.try_parse_json("result"), F.to_variant_object(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import vectors
-from ledgerlens.llm.chat import formatted_chats, linked_tool_calls
+from ledgerlens.llm.chat import dependency_levels, formatted_chats, linked_tool_calls
 from ledgerlens.llm.search import best_candidates, top_inner_products
 from ledgerlens.llm.urls import filter_captures
 
@@ -140,6 +141,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert linked_tool_calls(spark.createDataFrame([], kind), tools).collect() == []
 
 
+def _plain_levels(waits):
+    needs, levels = {}, {}
+    for chat, call, need in waits:
+        needs.setdefault((chat, call), set()).add((chat, need))
+        needs.setdefault((chat, need), set())
+    while ready := [c for c in needs if c not in levels and needs[c] <= levels.keys()]:
+        for c in ready:
+            levels[c] = max((levels[n] + 1 for n in needs[c]), default=0)
+    return {c: levels.get(c) for c in needs}
+
+
+def test_levels_equal_a_plain_topological_sort(spark):
+    # A chain of a thousand calls, circles of one to five with calls that wait for them, and calls that use several results.
+    draw = random.Random(4)
+    waits = [(1, i, i - 1) for i in range(1, 1000)]
+    for n in range(1, 6):
+        waits += [(2, 10 * n + i, 10 * n + (i + 1) % n) for i in range(n)] + [(2, 10 * n + 7, 10 * n), (2, 10 * n + 8, 10 * n + 7)]
+    waits += [(chat, i, draw.randrange(i)) for chat in range(3, 20) for i in range(1, 25) for _ in range(draw.randrange(3))]
+    waits += [(chat, draw.randrange(12), draw.randrange(12)) for chat in range(20, 60) for _ in range(14)]
+    found = dependency_levels(spark.createDataFrame(waits, "conv_id long, call long, need long")).collect()
+    assert {(r.conv_id, r["call"]): r.level for r in found} == _plain_levels(waits)
+
+
 def test_identifiers_used_again_keep_every_call(spark):
     # A made-up chat that numbers its calls anew in each turn, with one turn stored twice.
     use = '{"of": {"result_of": "1"}}'
