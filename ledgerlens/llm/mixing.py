@@ -1,13 +1,11 @@
 """Mixing sources to target weights, in words.
 
 A source's target is its share of the mix by weight, but at most ``most_repeats``
-times what it holds. The documents of a source are dealt into shards. Blocks of
-equal length go to the shards by the Sainte-Lague rule: a shard with target t has
-the quotients t/1, t/3, t/5 and so on, and the highest quotients win a block
-each. Blocks are handed out down to the quotient of half a block, which gives a
-shard ``round(t / block)`` of them: the same quotas as picking the highest
-quotients one by one, without ranking all shards in one place. A shard whose
-target is less than one block gets blocks of one word, so small sources stay in the mix.
+times what it holds. The documents of a source are dealt into shards, which share
+its target by their words. The mix consists of a fixed number of equal blocks, for
+which all shards of all sources compete by the Sainte-Lague rule: a shard with
+target t has the quotients t/1, t/3, t/5 and so on, and the highest quotients win a
+block each.
 
 A shard's documents form a ring in seeded random order. Its blocks are read off
 that ring from a seeded starting point, round and round, so each document is
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ordering import global_positions
 from ledgerlens.session import write_intermediate, write_keyed
 
-#: Words in a block. A source lands within half a block for each of its shards.
-BLOCK_WORDS = 16
+#: Words in a block. Single words let even a source of a few words reach its target.
+BLOCK_WORDS = 1
 
 #: Documents in a shard; bounds the rows that one window sorts.
 SHARD_DOCUMENTS = 500
@@ -60,6 +58,35 @@ def source_targets(sources: DataFrame, most_repeats: int = 3) -> DataFrame:
     return sources.withColumn("target", F.least(most, F.col("weight") * rate).cast("double"))
 
 
+def block_quotas(shards: DataFrame, blocks: int, seed: int = 11) -> DataFrame:
+    """``place, shard, quota``: the blocks that each shard wins of ``blocks`` by highest quotients.
+
+    ``shards`` has ``place, shard, due``; ``due`` is a shard's target. Ties go by a
+    seeded hash. For n shards, rounding each one's share gives a sum within n/2 of
+    the due number. So quotients above one bound surely win and those below another
+    surely lose, and only the at most 2n quotients between them are ranked.
+    """
+    total, count = shards.agg(F.sum("due"), F.count(F.lit(1))).first()
+    if not total or not blocks:
+        return shards.select("place", "shard", F.lit(0).cast("long").alias("quota"))
+
+    def won(due_blocks: float) -> Column:
+        """Quotients of a shard that reach the one at which ``due_blocks`` are due in all."""
+        return F.floor(F.col("due") * (max(due_blocks, 0) / total) + 0.5)
+
+    # One block more on either side makes up for rounding errors.
+    bounds, _ = write_intermediate(shards.where("due > 0").select(
+        "place", "shard", "due", won(blocks - count / 2 - 1).alias("sure"), won(blocks + count / 2 + 1).alias("most")), "quotas")
+    open_blocks = blocks - bounds.agg(F.sum("sure")).first()[0]
+    rivals = bounds.where("most > sure").select("place", "shard", F.explode(
+        F.sequence(F.col("sure") + 1, F.col("most"))).alias("nth"), (F.col("due") / (2 * F.col("nth") - 1)).alias("quotient"))
+    ranked = global_positions(rivals, [F.desc("quotient"), F.xxhash64("place", "shard", F.lit(seed)), "place", "shard"],
+                              name="rank")
+    more = ranked.where(F.col("rank") < open_blocks).groupBy("place", "shard").agg(F.count(F.lit(1)).alias("more"))
+    return bounds.join(more, ["place", "shard"], "left").select(
+        "place", "shard", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("quota"))
+
+
 def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int = BLOCK_WORDS,
                 most_repeats: int = 3) -> DataFrame:
     """``row, id, size, source, source_size, target, start, taken`` for ``(row, id, source, size, print)`` rows.
@@ -67,25 +94,27 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 11, block: int
     ``row`` is a key that no two rows share. ``print`` is a hash of the text, which
     places rows without an id and orders those that share one.
 
-    ``targets`` holds ``source, source_size, documents, target`` for every source,
-    null included. ``taken`` counts the words that the mix takes of a document,
+    ``targets`` holds ``source, place, source_size, documents, target`` for every source,
+    null included; ``place`` numbers them. ``taken`` counts the words that the mix takes of a document,
     repeats counted, and ``start`` is how many of its words precede the first one
     taken when the rest of it is not taken as often.
     """
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "row", "id", "size", "print", sized["source"], "source_size", "documents", "target")
+        "row", "id", "size", "print", sized["source"], "place", "source_size", "documents", "target")
     nameless = F.when(F.col("id").isNull(), F.col("print"))
     shard = F.pmod(F.xxhash64("id", nameless, F.lit(seed)), F.ceil(F.col("documents") / SHARD_DOCUMENTS))
-    ring = Window.partitionBy("source", "shard")
-    rows = (rows.withColumn("shard", shard)
-                .withColumn("ring", F.sum("size").over(ring))
+    rows = rows.withColumn("shard", shard)
+    shares = rows.groupBy("place", "shard").agg(
+        F.try_divide(F.max("target") * F.sum("size"), F.max("source_size")).alias("due"))
+    length = targets.agg(F.sum("target")).first()[0] or 0
+    quotas = block_quotas(shares, round(length / block), seed)
+    ring = Window.partitionBy("place", "shard")
+    rows = (rows.withColumn("ring", F.sum("size").over(ring))
                 .withColumn("end", F.sum("size").over(
                     ring.orderBy(F.xxhash64("id", nameless, F.lit(seed + 1)), "id", "print", "row")
-                        .rowsBetween(Window.unboundedPreceding, 0))))
-    share = F.col("target") * F.col("ring") / F.col("source_size")
-    length = F.when(share < block, 1).otherwise(block)
-    blocks = F.least(F.round(share / length), F.floor(F.col("ring") * most_repeats / length))
-    words = F.when(F.col("ring") > 0, blocks * length).otherwise(0).cast("long")
+                        .rowsBetween(Window.unboundedPreceding, 0)))
+                .join(quotas, ["place", "shard"], "left"))
+    words = F.least(F.coalesce("quota", F.lit(0)) * block, F.col("ring") * most_repeats)
     rows = (rows.withColumn("words", words)
                 .withColumn("passes", F.when(F.col("ring") > 0, F.expr("words div ring")).otherwise(0))
                 .withColumn("rest", F.col("words") - F.col("passes") * F.col("ring"))

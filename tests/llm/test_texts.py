@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import bpe, quality, toxicity
 from ledgerlens.llm.jaccard import linked_sets, similar_documents, without_near_copies
 from ledgerlens.llm.labelled import labelled_sample
-from ledgerlens.llm.mixing import mixed_documents, mixed_texts
+from ledgerlens.llm.mixing import block_quotas, mixed_documents, mixed_texts
 from ledgerlens.llm.sharding import shard_records
 
 #: Made-up texts: null, empty, white space, long, other scripts, signs and repeats.
@@ -126,6 +126,18 @@ def test_mix_reaches_targets_and_repeats(spark, odd_docs):
     assert mixed_documents(docs.limit(0), [1, 2, 3]).collect() == []
 
 
+@pytest.mark.parametrize("blocks", [0, 3, 50, 4001])
+def test_block_quotas_equal_handing_out_blocks_one_by_one(spark, blocks):
+    draw = random.Random(blocks)
+    due = {(i % 3, i): draw.choice([0.0, 0.4, 3.7, 60.1, 900.3]) * draw.random() for i in range(80)}
+    won = dict.fromkeys(due, 0)
+    for _ in range(blocks):
+        won[max(due, key=lambda s: due[s] / (2 * won[s] + 1))] += 1
+    shards = spark.createDataFrame([(*s, d) for s, d in due.items()], "place long, shard long, due double")
+    found = {(r.place, r.shard): r.quota for r in block_quotas(shards, blocks).collect()}
+    assert sum(found.values()) == blocks and all(found.get(s, 0) == n for s, n in won.items())
+
+
 def test_sources_of_a_few_words_stay_in_the_mix(spark):
     texts = [("a", "w " * 400)] + [(f"b{n}", "w " * n) for n in range(1, 8)]
     docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
