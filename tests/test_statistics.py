@@ -6,15 +6,30 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import bucket_count, cumulative_weights
 from ledgerlens.operators import growth as gops
+from ledgerlens.operators.profile import column_cardinality
 from ledgerlens.plans import growth, models, profile, sampling
 from oracle import duckdb_frame
 
 DISTINCT_LEDGER = "SELECT DISTINCT ON (entry_id) * FROM ledger_entries"
 
 
+def test_cardinality_equals_sets_of_values(spark):
+    # Dense ids fill several bitmaps, also below zero; sparse ones, texts and nulls don't.
+    rows = [(i % 70_000 - 20_000, i * 10**12 % 7919, 2**63 - 1 if i % 2 else -2**63, None if i % 3 else f"t{i % 500}", None)
+            for i in range(90_000)] + [(None, None, None, "", None)]
+    df = spark.createDataFrame(rows, "dense long, few int, far long, text string, empty long")
+    found = {(r.subset, r.column_name): r.distinct_values for r in column_cardinality(
+        df, {"all": None, "odd": F.col("dense") % 2 != 0}).collect()}
+    odd_rows = [r for r in rows if r[0] is not None and r[0] % 2]
+    assert found == {(subset, c): len({r[i] for r in part} - {None}) for subset, part in (("all", rows), ("odd", odd_rows))
+                     for i, c in enumerate(df.columns)}
+    assert set(column_cardinality(df.limit(0), {"all": None}).toPandas()["distinct_values"]) == {0}
+
+
 def test_approx_cardinality_is_close(spark, sf001):
     got = {r.column_name: r.approx_distinct
            for r in profile.approx_column_cardinality(spark, sf001).collect()}
