@@ -191,6 +191,8 @@ def formatted_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.where("name is not null and parameter is not null").groupBy("name", "parameter").agg(
         F.min(F.struct("type", "required")).alias("rule")).groupBy("name").agg(
         F.map_from_entries(F.collect_list(F.struct("parameter", "rule"))).alias("parameters"))
+    # Their written size lets Spark broadcast them if they are small; many calls share a name.
+    schemas, _ = write_intermediate(schemas, "tool_schemas")
     rows = _linked(calls, answers).join(levels, ["conv_id", "call"], "left").join(
         schemas, "name", "left").withColumn("problems", F.when(
             F.col("is_call"), argument_problems(F.col("arguments"), F.col("parameters"))))
