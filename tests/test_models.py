@@ -84,6 +84,24 @@ def test_boosted_trees_learn_a_step_and_a_factor(spark):
     assert scored.where("g = 99").first().p is not None
 
 
+def test_boosted_trees_do_not_depend_on_how_rows_are_spread(spark):
+    df = spark.range(3000).selectExpr("id", "double(id * 7919 % 1000) / 7 AS x", "id % 5 AS g",
+                                      "sin(id * 7919 % 1000 / 90) + id % 5 % 2 + id * 31 % 17 / 9 AS y")
+    found = []
+    for rows in (df.coalesce(1), df.repartition(7, "g", "x")):
+        model, features = ops.fit_boosted(rows, "y", ["x"], {"g": [0, 1, 2, 3, 4]}, seed=4, rounds=7, step=0.3)
+        found.append([r.p for r in ops.boosted_predict(model, features, df, "p").orderBy("id").collect()])
+    assert found[0] == found[1] and len(set(found[0])) > 20
+
+
+def test_boosted_tree_splits_where_the_squared_error_is_least(spark):
+    df = spark.createDataFrame([(float(i), 10.0 if i > 6 else 1.0 if i > 2 else 0.0) for i in range(9)] + [(None, 10.0)],
+                               "x double, y double")
+    model, features = ops.fit_boosted(df, "y", ["x"], {}, seed=1, rounds=1, max_depth=2, subsample=1.0, feature_share=1.0)
+    got = ops.boosted_predict(model, features, df, "p").collect()
+    assert [r.p for r in got] == pytest.approx([r.y for r in got])
+
+
 def test_diagnostics_equal_numpy(spark):
     draw = np.random.default_rng(5)
     x, y = draw.normal(size=80), draw.normal(size=80)
