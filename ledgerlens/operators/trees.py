@@ -30,6 +30,9 @@ MOST_DEPTH = 4
 NUMERIC_BINS = 64
 BOUND_ROWS = 200_000
 
+#: Most bins of features that are joined to one number, so that they are added up together.
+JOINED_BINS = 1024
+
 #: Rows of one block, and rounds after which the blocks are kept with their new residuals.
 BLOCK_ROWS = 1 << 16
 ROUNDS_KEPT = 5
@@ -91,18 +94,72 @@ def _bounds(values: np.ndarray) -> np.ndarray:
     return distinct[:NUMERIC_BINS - 1]
 
 
-#: Bins (one row per feature), marks and residuals of some rows.
+@dataclass
+class Joined:
+    """Features whose bins are joined to one number for each group of ``places``.
+
+    A row then has few numbers instead of many bins. Sums over joined bins give those
+    of each feature exactly.
+    """
+
+    widths: list[int]
+    places: list[list[int]]
+
+    @classmethod
+    def of(cls, widths: Sequence[int]) -> Joined:
+        """Groups of at most ``JOINED_BINS`` joined bins; a wider feature stays alone."""
+        places: list[list[int]] = []
+        for feature in sorted(range(len(widths)), key=lambda f: -widths[f]):
+            fits = (g for g in places if math.prod(widths[f] for f in g) * widths[feature] <= JOINED_BINS)
+            group = next(fits, None)
+            if group is None:
+                places.append([feature])
+            else:
+                group.append(feature)
+        return cls(list(widths), places)
+
+    def shape(self, group: int) -> list[int]:
+        return [self.widths[f] for f in self.places[group]]
+
+    @property
+    def size(self) -> int:
+        return max(math.prod(self.shape(g)) for g in range(len(self.places)))
+
+    def bins(self, bins: np.ndarray) -> np.ndarray:
+        return np.stack([np.ravel_multi_index(tuple(bins[self.places[g]].astype(np.intp)), self.shape(g))
+                         for g in range(len(self.places))]).astype(np.min_scalar_type(self.size))
+
+    def tree(self, tree: Tree) -> Tree:
+        """The same tree for joined bins."""
+        masks = {}
+        for g, features in enumerate(self.places):
+            if any(f in tree.masks for f in features):
+                each = np.unravel_index(np.arange(math.prod(self.shape(g))), self.shape(g))
+                masks[g] = Tree({i: tree.masks[f] for i, f in enumerate(features) if f in tree.masks}, {}).reached(
+                    np.stack(each))
+        return Tree(masks, tree.values)
+
+    def sums(self, sums: np.ndarray, feature: int, width: int) -> np.ndarray:
+        """One feature's sums by bin, from those by [.., group, node, joined bin]."""
+        g = next(g for g, features in enumerate(self.places) if feature in features)
+        shape, at = self.shape(g), self.places[g].index(feature)
+        part = sums[:, g, :, :math.prod(shape)].reshape(*sums.shape[:1], sums.shape[2], *shape)
+        part = part.sum(tuple(2 + i for i in range(len(shape)) if i != at))
+        return np.pad(part, ((0, 0), (0, 0), (0, width - part.shape[2])))
+
+
+#: Joined bins (one row per group of features), marks and residuals of some rows.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _blocks(model: BoostedTrees, rows: DataFrame) -> RDD:
+def _blocks(model: BoostedTrees, joined: Joined, rows: DataFrame) -> RDD:
     """Rows of features, label and mark as blocks."""
-    kind = np.min_scalar_type(model.width)
+    kind = np.min_scalar_type(joined.size)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             *features, label, mark = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
-            parts = model.bins(features), mark.astype(np.uint32), np.rint(label / model.unit)
+            parts = joined.bins(model.bins(features)), mark.astype(np.uint32), np.rint(label / model.unit)
             return pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts],
                                               ["bins", "marks", "residuals"])
 
@@ -133,27 +190,28 @@ def _less(block: Block, trees: Sequence[Tree]) -> Block:
     return bins, marks, residuals
 
 
-def _sums(width: int, blocks: RDD, trees: Sequence[Tree], grown: Tree, nodes: Sequence[int],
+def _sums(width: int, joined: Joined, blocks: RDD, trees: Sequence[Tree], grown: Tree, nodes: Sequence[int],
           features: Sequence[int], factor: int, share: float) -> np.ndarray:
     """Rows and residuals of the round's sample, by [rows or residuals, feature, node, bin]."""
-    shape, length = (2, len(features), len(nodes) + 1, width), (len(nodes) + 1) * width
-    last = np.uint32(share * 2 ** 32 - 1)
+    size, last = joined.size, np.uint32(share * 2 ** 32 - 1)
+    length = (len(nodes) + 1) * size
+    groups = [g for g, members in enumerate(joined.places) if set(members) & set(features)]
 
     def add(part: Iterator[Block]) -> Iterator[np.ndarray]:
-        sums = np.zeros((2, len(features), length), np.int64)
-        place = _table({node: i * width for i, node in enumerate(nodes)}, len(nodes) * width).astype(np.int64)
+        sums = np.zeros((2, len(joined.places), length), np.int64)
+        place = _table({node: i * size for i, node in enumerate(nodes)}, len(nodes) * size).astype(np.int64)
         for block in part:
             bins, marks, residuals = _less(block, trees)
             at = np.take(place, grown.reached(bins), mode="clip")
-            at[marks * np.uint32(factor) > last] = len(nodes) * width
-            for i, feature in enumerate(features):
-                slot = at + bins[feature]
-                sums[0, i] += np.bincount(slot, minlength=length)
-                sums[1, i] += np.bincount(slot, residuals, minlength=length).astype(np.int64)
-        yield sums
+            at[marks * np.uint32(factor) > last] = len(nodes) * size
+            for g in groups:
+                slot = at + bins[g]
+                sums[0, g] += np.bincount(slot, minlength=length)
+                sums[1, g] += np.bincount(slot, residuals, minlength=length).astype(np.int64)
+        sums = sums.reshape(2, len(joined.places), len(nodes) + 1, size)[:, :, :-1]
+        yield np.stack([joined.sums(sums, feature, width) for feature in features], 1)
 
-    total = sum(blocks.mapPartitions(add).collect(), np.zeros((2, len(features), length), np.int64))
-    return total.reshape(shape)[:, :, :-1]
+    return sum(blocks.mapPartitions(add).collect(), np.zeros((2, len(features), len(nodes), width), np.int64))
 
 
 def _best_split(counts: np.ndarray, sums: np.ndarray, ordered: Sequence[bool]):
@@ -182,14 +240,15 @@ def _best_split(counts: np.ndarray, sums: np.ndarray, ordered: Sequence[bool]):
     return split
 
 
-def _grow(model: BoostedTrees, blocks: RDD, trees: Sequence[Tree], features: Sequence[int], factor: int,
-          share: float, depth: int, step: float) -> Tree:
+def _grow(model: BoostedTrees, joined: Joined, blocks: RDD, trees: Sequence[Tree], features: Sequence[int],
+          factor: int, share: float, depth: int, step: float) -> Tree:
     """One tree, level by level; a node is the set of the leaves below it."""
     tree, nodes = Tree({}, {}), {0xFFFF: (0, 16)}
     for level in range(depth):
         if not nodes:
             break
-        counts, sums = _sums(model.width, blocks, trees, tree, list(nodes), features, factor, share)
+        counts, sums = _sums(model.width, joined, blocks, trees, joined.tree(tree), list(nodes), features, factor,
+                             share)
         below = {}
         for i, (node, (start, size)) in enumerate(nodes.items()):
             split = _best_split(counts[:, i], sums[:, i], [model.bounds[f] is not None for f in features])
@@ -230,9 +289,10 @@ def boost(rows: DataFrame, label: str, numeric: Sequence[Column], indices: Seque
     bounds = [_bounds(few[c].to_numpy(float)) for c in few]
     # 16 bits are left for the rows of a block in a double, and those of the whole table in a long.
     unit = 2.0 ** math.ceil(math.log2(size["most"] or 1.0) - min(35, 61 - math.log2(max(size["n"], 1))))
-    model = BoostedTrees([*bounds, *[None] * len(indices)], max([1, *[len(b) + 1 for b in bounds], *levels]), unit, [])
+    widths = [*[len(b) + 1 for b in bounds], *levels]
+    model, joined = BoostedTrees([*bounds, *[None] * len(indices)], max(widths), unit, []), Joined.of(widths)
 
-    blocks = _blocks(model, data).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _blocks(model, joined, data).persist(StorageLevel.MEMORY_AND_DISK)
     draw, fresh = np.random.default_rng(seed), []
     for turn in range(rounds):
         if len(fresh) == ROUNDS_KEPT:
@@ -242,8 +302,8 @@ def boost(rows: DataFrame, label: str, numeric: Sequence[Column], indices: Seque
             old.unpersist()
             fresh = []
         chosen = draw.choice(len(names), max(1, round(feature_share * len(names))), replace=False)
-        fresh.append(_grow(model, blocks, fresh, sorted(map(int, chosen)), int(draw.integers(2 ** 31)) * 2 + 1,
-                           subsample, depth, step if turn else 1.0))
-        model.trees.append(fresh[-1])
+        model.trees.append(_grow(model, joined, blocks, fresh, sorted(map(int, chosen)),
+                                 int(draw.integers(2 ** 31)) * 2 + 1, subsample, depth, step if turn else 1.0))
+        fresh.append(joined.tree(model.trees[-1]))
     blocks.unpersist()
     return model

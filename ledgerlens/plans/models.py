@@ -213,7 +213,7 @@ def _count_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
                      (F.year("entry_date") - F.year("first_in_service")).cast("int").alias("years_in_service"))
             .agg(F.count(F.lit(1)).alias("invoices"))
             .where(F.col("road_conditions").isNotNull()))
-    rows = materialize(split_rows(rows, 4000, 5, COUNT_KEYS), "count_split")
+    rows = materialize(split_rows(materialize(rows, "count_rows"), 4000, 5, COUNT_KEYS), "count_split")
     train = rows.where(F.col("split") == "train")
     return train, rows.where(F.col("split") == "test"), ops.factor_levels(train, ["model_id"])
 

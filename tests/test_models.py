@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import models as ops
+from ledgerlens.operators import trees
 
 
 def test_least_squares_hand_case(spark):
@@ -102,6 +103,25 @@ def test_boosted_tree_splits_where_the_squared_error_is_least(spark):
     assert [r.p for r in got] == pytest.approx([r.y for r in got])
 
 
+def test_joined_bins_give_the_sums_and_leaves_of_each_feature():
+    rng, widths, nodes = np.random.default_rng(3), [13, 64, 6, 50, 2000, 15], 3
+    joined = trees.Joined.of(widths)
+    assert len(joined.places) < len(widths) and sorted(sum(joined.places, [])) == list(range(len(widths)))
+    bins = np.stack([rng.integers(0, width, 500) for width in widths])
+    node, values = rng.integers(0, nodes, 500), rng.integers(-99, 99, 500)
+    sums = np.zeros((2, len(joined.places), nodes, joined.size), np.int64)
+    for group, numbers in enumerate(joined.bins(bins)):
+        np.add.at(sums[0, group], (node, numbers), 1)
+        np.add.at(sums[1, group], (node, numbers), values)
+    for feature, numbers in enumerate(bins):
+        want = np.zeros((2, nodes, 2000), np.int64)
+        np.add.at(want[0], (node, numbers), 1)
+        np.add.at(want[1], (node, numbers), values)
+        assert (joined.sums(sums, feature, 2000) == want).all()
+    tree = trees.Tree({f: rng.integers(0, 1 << 16, 2000).astype(np.uint16) for f in (0, 3, 4, 5)}, {})
+    assert (joined.tree(tree).reached(joined.bins(bins)) == tree.reached(bins)).all()
+
+
 def test_diagnostics_equal_numpy(spark):
     draw = np.random.default_rng(5)
     x, y = draw.normal(size=80), draw.normal(size=80)
