@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans import audit
 from ledgerlens.session import new_output_dir
 from ledgerlens.sources import months
-from ledgerlens.sources.tables import LEDGER_SCHEMA
+from ledgerlens.sources.tables import LEDGER_SCHEMA, ledger_entries
 
 
 def _planted(spark, root, folder):
@@ -74,6 +74,19 @@ def test_audit_finds_planted_faults_and_goes_on_after_a_stop(spark, sf001):
     assert len({(lead.review, lead.subject, lead.subject_id) for lead in leads}) == len(leads)
 
 
+def test_reviews_read_the_corrected_ledger_without_dropping_copies_again(spark, sf001):
+    run = new_output_dir(spark, "run")
+    audit.audit_delivery(spark, sf001, run, reviews=[], delivery_reviews=[])
+    stages = {r.stage: r.folder for r in spark.read.parquet(f"{run}/manifest").collect()}
+    corrected = ledger_entries(spark, f"{run}/{stages['tables']}")
+    assert "Exchange" not in corrected._jdf.queryExecution().executedPlan().toString()
+    assert 0 < corrected.count() == corrected.select("entry_id").distinct().count()
+
+    delivered = ledger_entries(spark, sf001)
+    assert delivered.count() == delivered.select("entry_id").distinct().count()
+
+
+
 def _files(spark, store):
     """The files that hold each month now."""
     rows = months.stored_ledger(spark, store).select(F.trunc("entry_date", "month").alias("m"), F.input_file_name().alias("f"))
