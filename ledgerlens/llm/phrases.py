@@ -44,6 +44,10 @@ BLOCK_BYTES = 8 << 20
 #: number is prime, so all bits of a hash decide its place.
 FILTER_PLACES = 134_217_689
 
+#: Different pairs that a task counts before it passes them on, about, and the parts they are dealt into.
+PAIRS_HELD = 1 << 22
+PAIR_PARTS = 1 << 12
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Each language with pieces of its texts, about ``BLOCK_BYTES`` at a time."""
@@ -87,17 +91,40 @@ def _frequent(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (hashes >= 0) & (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def packed_pairs(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sums of counts by hash: a row for each part, with lists of its pairs and of their counts.
+
+    A pair is its place in the bitmap and five more bits of its hash, and so takes four
+    bytes instead of a row. Pairs that still share part and number are counted together.
+    """
+    more = hashes // FILTER_PLACES % (PAIR_PARTS * 32)
+    keys, at = np.unique((more >> 5 << 32) | (hashes % FILTER_PLACES << 5) | (more & 31), return_inverse=True)
+    sums = np.bincount(at, counts, minlength=len(keys)).astype(np.int64)
+    parts, starts = np.unique(keys >> 32, return_index=True)
+    starts = pa.array(np.append(starts, len(keys)), pa.int32())
+    pairs = pa.array((keys & 0xFFFFFFFF).astype(np.uint32).view(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts.astype(np.int32)), pa.ListArray.from_arrays(starts, pairs),
+         pa.ListArray.from_arrays(starts, pa.array(sums))], ["part", "pairs", "counts"])
+
+
 def _count_pairs(frequent_words):
     """Counts pairs of frequent words by their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(frequent_words.value, np.uint8)
+        held, size = [], 0
         for _, text in _blocks(batches):
             names, words = _numbered(text)
             known = _frequent(np.fromiter(map(zlib.crc32, names), np.int64, len(names)), bitmap)[words]
             pairs = _pair_hashes(names, words)[:-1][known[:-1] & known[1:]]
-            pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["hash", "n"])
+            held.append(np.unique(pairs[pairs >= 0], return_counts=True))
+            size += len(held[-1][0])
+            if size >= PAIRS_HELD:
+                yield packed_pairs(*map(np.concatenate, zip(*held, strict=True)))
+                held, size = [], 0
+        if size:
+            yield packed_pairs(*map(np.concatenate, zip(*held, strict=True)))
 
     return count
 
@@ -192,8 +219,10 @@ def phrase_counts(docs: DataFrame, least_count: int = 100, most_words: int = 5,
     remove_intermediates(folder)
     if most_words > 1:
         words = spark.sparkContext.broadcast(_bitmap(counts.select(F.crc32("phrase").alias("hash"))))
-        pairs = texts.mapInArrow(_count_pairs(words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-        pairs = spark.sparkContext.broadcast(_bitmap(pairs.where(F.col("n") >= least_count)))
+        pairs = (texts.mapInArrow(_count_pairs(words), "part int, pairs array<int>, counts array<long>")
+                      .repartition("part").select("part", F.inline(F.arrays_zip("pairs", "counts")))
+                      .groupBy("part", "pairs").agg(F.sum("counts").alias("n")).where(F.col("n") >= least_count))
+        pairs = spark.sparkContext.broadcast(_bitmap(pairs.select(F.shiftrightunsigned("pairs", 5).alias("hash"))))
         _, folder, phrases = merged(2, most_words, pairs)
         remove_intermediates(folder)
         counts = counts.union(phrases)

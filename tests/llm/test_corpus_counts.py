@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -123,6 +124,16 @@ def test_collocations_equal_counting_in_memory(spark, monkeypatch, block):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_pairs_travel_in_lists_with_the_sums_of_their_counts():
+    hashes = np.random.default_rng(5).integers(0, 1 << 62, 40_000)
+    rows = phrases.packed_pairs(np.append(hashes, hashes), np.repeat([3, 200], 40_000))
+    assert rows.num_rows <= phrases.PAIR_PARTS and set(pc.list_value_length(rows["pairs"]).to_pylist()) != {1}
+    found = np.unique(rows["pairs"].flatten().to_numpy().view(np.uint32) >> 5)
+    assert (found == np.unique(hashes % phrases.FILTER_PLACES)).all()
+    counts = rows["counts"].flatten().to_numpy()
+    assert counts.sum() == 203 * 40_000 and counts.min() == 203
+
+
 def test_collocations_of_all_documents(spark, odd):
     rows = spark.read.parquet(os.path.join(odd, "documents.parquet")).select("lang", "text").collect()
     assert sorted(map(tuple, language_collocations(spark, odd).collect())) == _best_phrases(rows)
