@@ -15,6 +15,7 @@ no labelled rows every document scores 0.5.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,10 @@ FEATURE_BITS = 30
 #: Features are counted by this many of their bits before rare ones are left out.
 COUNTED_BITS = 23
 
+#: Words remembered while learning, and features that are looked up at once.
+REMEMBERED = 50_000
+PIECE = 1 << 18
+
 #: Letters in a word beginning.
 BEGINNING = 6
 
@@ -74,7 +79,7 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, size: int, how: Learning) -
     order = np.random.default_rng(7)
     for _ in range(how.passes):
         for i in order.permutation(len(rows)):
-            at = rows[i]
+            at = rows[i].astype(np.intp)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             grown = n[at] + error * error
@@ -89,29 +94,47 @@ def _positions(texts: pd.Series, least: int) -> tuple[np.ndarray, list[np.ndarra
     Each text's positions end with that of the bias, one past the features. Texts are
     first counted by the low bits of their features. Features that share these bits
     are counted together, so no frequent one is lost and most rare ones go early. All
-    features lie in one buffer: the worker gives that back whole, where many small
-    arrays would leave its memory in pieces.
+    features lie in one buffer, which positions replace piece by piece: the worker gives
+    that back whole, where many small arrays would leave its memory in pieces.
     """
-    hashes, low = WordHashes(), (1 << COUNTED_BITS) - 1
-    counts, end = np.zeros(low + 1, np.uint32), np.int32(-1).tobytes()
-    found = bytearray()
+    hashes, low = WordHashes(REMEMBERED), (1 << COUNTED_BITS) - 1
+    counts = np.zeros(low + 1, np.min_scalar_type(least + 1))  # up to ``least``
+    end, found = np.int32(-1).tobytes(), bytearray()
     for text in texts:
         own = np.unique(features(text, hashes)).astype(np.int32)
-        counts[own & low] += 1
+        at = own & low
+        counts[at] = np.minimum(counts[at] + 1, least)
         found += own.tobytes() + end
+    del hashes
     every = np.frombuffer(found, np.int32)
-    kept = [part[(part < 0) | (counts[part & low] >= least)]
-            for part in (every[i:i + (1 << 20)] for i in range(0, len(every), 1 << 20))]
-    every = np.concatenate(kept)
-    del found, kept, counts
-    known, documents = np.unique(every[every >= 0], return_counts=True)
-    known = known[documents >= least]
-    at = np.searchsorted(known, every)
-    hit = at < len(known)
-    hit[hit] = known[at[hit]] == every[hit]
-    at[every < 0] = len(known)
-    at = at[hit | (every < 0)]
-    return known, np.split(at, np.flatnonzero(at == len(known))[:-1] + 1)
+
+    def keep(change: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """What ``change`` leaves of each piece, moved together at the buffer's start."""
+        size = 0
+        for i in range(0, len(every), PIECE):
+            part = change(every[i:i + PIECE])
+            every[size:size + len(part)] = part
+            size += len(part)
+        return every[:size]
+
+    every = keep(lambda part: part[(part < 0) | (counts[part & low] >= least)])
+    del counts
+    frequent = []
+    for start in range(0, 1 << FEATURE_BITS, 1 << FEATURE_BITS - 4):
+        own, documents = np.unique(every[(every >= start) & (every < start + (1 << FEATURE_BITS - 4))],
+                                   return_counts=True)
+        frequent.append(own[documents >= least])
+    known = np.concatenate(frequent)
+
+    def positions(part: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(known, part)
+        hit = at < len(known)
+        hit[hit] = known[at[hit]] == part[hit]
+        at[part < 0] = len(known)
+        return at[hit | (part < 0)]
+
+    every = keep(positions)
+    return known, np.split(every, np.flatnonzero(every == len(known))[:-1] + 1)
 
 
 def _learn(how: Learning):

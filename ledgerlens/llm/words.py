@@ -28,10 +28,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """Maps words to 64-bit hashes, remembering those it has met."""
+    """Maps words to 64-bit hashes, remembering up to ``most`` that it has met."""
+
+    def __init__(self, most: int = MAX_REMEMBERED):
+        super().__init__()
+        self.most = most
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MAX_REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

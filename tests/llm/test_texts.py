@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from ledgerlens.llm.jaccard import linked_sets, similar_documents, without_near_
 from ledgerlens.llm.labelled import labelled_sample
 from ledgerlens.llm.mixing import block_quotas, mixed_documents, mixed_texts
 from ledgerlens.llm.sharding import shard_records
+from ledgerlens.llm.words import WordHashes
 
 #: Made-up texts: null, empty, white space, long, other scripts, signs and repeats.
 ODD = [None, "", " \n\t ", "a", "A a", "it's 2024, isn't it?  ", "naïve café été 東京 🙂",
@@ -230,3 +233,18 @@ def test_toxicity_model_finds_rare_words_and_scores_odd_texts(spark, odd_docs):
     assert scores[480] >= 0.7 > scores[481] and len(model.features) < 50
     assert all(0 <= r[0] <= 1 for r in odd_docs.select(model.score(spark, F.col("text"))).collect())
     assert toxicity.fit_toxicity(sample.limit(0)).bias == 0
+
+
+def test_learning_toxicity_holds_little_more_than_the_texts_features():
+    draw = np.random.default_rng(3)
+    texts = pd.Series([" ".join(f"w{n}" for n in draw.integers(0, 3000, 400)) for _ in range(2000)])
+    found = [np.unique(toxicity.features(text, WordHashes())) for text in texts]
+    tracemalloc.start()
+    known, rows = toxicity._positions(texts, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    every, documents = np.unique(np.concatenate(found), return_counts=True)
+    assert np.array_equal(known, every[documents >= 3])
+    for own, at in zip(found, rows, strict=True):
+        assert np.array_equal(known[at[:-1]], own[np.isin(own, known)]) and at[-1] == len(known)
+    assert peak < 2 * 4 * sum(map(len, found)) + (1 << toxicity.COUNTED_BITS) + 8_000_000
